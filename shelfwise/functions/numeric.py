@@ -48,6 +48,11 @@ def rmse(prediction: Column | str = "prediction", rating: Column | str = "rating
     return F.sqrt(F.avg(squared_error(prediction, rating)))
 
 
+def pooled_rmse(group_rmse: Column | str, group_size: Column | str) -> Column:
+    """Aggregate: the error over all rows of several groups, from each group's error and size."""
+    return F.sqrt(F.sum(F.pow(group_rmse, 2) * _column(group_size)) / F.sum(group_size))
+
+
 def mae(prediction: Column | str = "prediction", rating: Column | str = "rating") -> Column:
     """Aggregate: the mean absolute error of the rows that have a prediction."""
     return F.avg(F.abs(error(prediction, rating)))

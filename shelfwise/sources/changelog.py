@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.sources.store import Store, Version
-from shelfwise.sources.tables import empty_table
+from shelfwise.sources.tables import literal_table
 
 SNAPSHOT = "snapshot"
 
@@ -30,15 +30,16 @@ class LoggedTable:
 class Changelog:
     """Upserts over a :class:`Store`: each version holds one batch of changes to all its tables.
 
-    Reading resolves the versions since the last snapshot. After ``compact_after`` of them a new
-    snapshot is written, which keeps the cost of a read close to the size of the table.
+    A batch writes at most one row per key. Reading a keyed table resolves the versions since the
+    last snapshot; after ``compact_after`` of them a new snapshot is written, which keeps the cost
+    of a read close to the size of the table.
     """
 
     def __init__(
         self, store: Store, tables: Sequence[LoggedTable], compact_after: int = 32
     ) -> None:
         self.store = store
-        self.tables = tables
+        self.keyed_tables = [table for table in tables if table.key]
         self.compact_after = compact_after
 
     def has(self, label: str) -> bool:
@@ -50,22 +51,25 @@ class Changelog:
         """Open a version into which the changed rows of every table must be written."""
         with self.store.new_version(label) as version:
             yield version
-        if len(self._live_versions()) > self.compact_after:
+        if self.keyed_tables and len(self._since_snapshot()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Write the standing rows as a snapshot, after which no earlier version is read."""
+        """Write the standing rows of the keyed tables as a snapshot."""
         with self.store.new_version(SNAPSHOT) as version:
-            version.write_all({table.name: self.read(table) for table in self.tables})
+            version.write_all({table.name: self.read(table) for table in self.keyed_tables})
 
     def read(self, table: LoggedTable, only: DataFrame | None = None) -> DataFrame:
         """The standing rows, or just those whose key occurs in ``only``."""
-        paths = [version.path(table.name) for version in self._live_versions()]
-        if not paths:
-            return empty_table(self.store.spark, table.schema)
-        rows = self.store.spark.read.schema(table.schema).parquet(*paths)
+        spark = self.store.spark
+        batches = (version for version in self.store.versions() if version.label != SNAPSHOT)
+        versions = self._since_snapshot() if table.key else list(batches)
+        if not versions:
+            return literal_table(spark, [], table.schema)
+        rows = spark.read.schema(table.schema).parquet(*(each.path(table.name) for each in versions))
         if not table.key:
             return rows
+
         columns = rows.columns
         version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+/[^/]+$", 1).cast("long")
         rows = rows.withColumn("order", F.struct(*table.precedence or [version]))
@@ -75,7 +79,17 @@ class Changelog:
         standing = rows.groupBy(*table.key).agg(F.max_by(values, "order").alias("values"))
         return standing.select(*table.key, "values.*").select(*columns)
 
-    def _live_versions(self) -> list[Version]:
+    def added_to(self, table: LoggedTable, amounts: DataFrame) -> DataFrame:
+        """The changed rows of a table of sums, once ``amounts`` are added to it by key."""
+        stored = self.read(table, only=amounts)
+        sums = (
+            F.sum(name).cast(data_type).alias(name)
+            for name, data_type in stored.dtypes
+            if name not in table.key
+        )
+        return stored.unionByName(amounts.select(*stored.columns)).groupBy(*table.key).agg(*sums)
+
+    def _since_snapshot(self) -> list[Version]:
         versions = self.store.versions()
         snapshots = [place for place, version in enumerate(versions) if version.label == SNAPSHOT]
         return versions[max(snapshots, default=0) :]

@@ -1,11 +1,14 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwise.sources.folders import Folder
+from shelfwise.sources.store import Store
 
 SCHEMAS = {
     "book_ratings": "user_id bigint, isbn string, book_rating bigint",
@@ -32,14 +35,20 @@ class MissingColumnError(ValueError):
     """A source lacks a column that its declared schema names."""
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies: ``<data_dir>/<table>.parquet``, one file or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table lies: at ``<data_dir>/<table>.parquet``, as one file or a folder of them.
+
+    ``data_dir`` may also be the output folder of an import or of training; a table that is not
+    at the plain path is then taken from the current version.
+    """
+    plain = f"{str(data_dir).rstrip('/')}/{table}.parquet"
+    versions = [] if Folder(spark, plain).exists() else Store(spark, data_dir).versions()
+    return versions[-1].path(table) if versions else plain
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the input tables, failing at once if it or one of its columns is missing."""
-    return read_files(spark, table_path(data_dir, table), SCHEMAS[table])
+    return read_files(spark, table_path(spark, data_dir, table), SCHEMAS[table])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -72,6 +81,8 @@ def normalize_columns(table: DataFrame, names: Mapping[str, str] | None = None)
     return table.toDF(*(names.get(column, column.replace("-", "")) for column in table.columns))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins and unions with it are free."""
-    return spark.createDataFrame([], schema).limit(0)
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows held in the plan itself, so that the optimizer knows how small the table is."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
