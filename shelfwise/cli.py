@@ -21,6 +21,7 @@ from shelfwise.plans import (
     structure,
 )
 from shelfwise.session import build_session
+from shelfwise.sources.scratch import scratch_scope
 from shelfwise.sources.store import Store
 
 JOB_MODULES = (
@@ -80,7 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output_dir = None if saves_itself else options.pop("output_dir")
 
     spark = build_session(f"shelfwise {name}")
-    result = job(spark, **options)
-    if output_dir:
-        result = Store(spark, output_dir).publish_table(name, result)
-    result.show(n_shown, truncate=40)
+    with scratch_scope():
+        result = job(spark, **options)
+        if output_dir:
+            result = Store(spark, output_dir).publish_table(name, result)
+        result.show(n_shown, truncate=40)

@@ -14,7 +14,16 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def squared_length(vector: Column | str) -> Column:
     """The sum of an array's squared elements."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return F.aggregate(vector, F.lit(0.0), _add_square)
+
+
+def unit_vector(vector: Column | str) -> Column:
+    """An array divided by its Euclidean length, which must not be 0."""
+
+    def scaled(total: Column) -> Column:
+        return F.transform(vector, lambda x: x / F.sqrt(total))
+
+    return F.aggregate(vector, F.lit(0.0), _add_square, scaled)
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:
@@ -58,5 +67,9 @@ def mae(prediction: Column | str = "prediction", rating: Column | str = "rating"
     return F.avg(F.abs(error(prediction, rating)))
 
 
+def _add_square(total: Column, x: Column) -> Column:
+    return total + x.cast("double") * x
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -54,7 +54,7 @@ def fold_accents(text: Column) -> Column:
     folded = F.translate(folded, "".join(plain), "".join(plain.values()))
     for ligature, letters in LIGATURES.items():
         folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    return folded
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)
 
 
 def _base_letters() -> dict[str, str]:

@@ -1,5 +1,9 @@
 """Reading meaning into the feed of rating changes. The filters work on streams as on tables."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +18,19 @@ ACCEPTED = "accepted"
 CHANGE_ORDER = ("rated_at", "event_id")
 
 
-def drop_redeliveries(events: DataFrame) -> DataFrame:
-    """Each event once; copies are equal in all columns.
+def drop_redeliveries(feed: DataFrame, key: str = "event_id") -> DataFrame:
+    """Each row of a feed once, given that rows with the same ``key`` are copies.
 
-    A stream keeps only the ids in its state. A table is grouped by whole rows, which Spark can
-    do with a hash aggregate on both sides of the shuffle.
+    A stream remembers the keys in its state. Spark shuffles a stream's rows there as they are,
+    so they are thinned out first, or a storm of copies would land on a single task.
     """
-    return events.dropDuplicates(["event_id"]) if events.isStreaming else events.distinct()
+    if not feed.isStreaming:
+        return feed.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([key])
 
 
 def rate_events(events: DataFrame) -> DataFrame:

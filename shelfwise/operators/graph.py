@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.cleaning import MIN_SUPPORT, min_support_filter
 from shelfwise.operators.joins import counted_join, skew_join
 from shelfwise.operators.sides import BOOK, SIDES, USER, count_by, for_both_sides
-from shelfwise.sources.scratch import materialize, materialize_as_table
+from shelfwise.sources.scratch import materialize
 
 
 def k_core(pairs: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
@@ -67,13 +67,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     node, root = F.col("node"), F.col("root")
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize_as_table(edges.where(node != root).distinct())
+    edges = materialize(edges.where(node != root).distinct())
     while not _only_stars(edges):
         hopped = skew_join(edges, _smallest(edges).toDF("root", "smallest"), "root", "left")
         hopped = materialize(hopped.select(node, F.coalesce("smallest", root).alias("root")))
         moved = F.when(root == F.col("smallest"), node).otherwise(root).alias("node")
         joined = skew_join(hopped, _smallest(hopped), "node")
-        edges = materialize_as_table(joined.select(moved, F.col("smallest").alias("root")).distinct())
+        edges = materialize(joined.select(moved, F.col("smallest").alias("root")).distinct())
     return edges
 
 

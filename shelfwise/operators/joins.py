@@ -29,7 +29,7 @@ def skew_join(
 
 
 def counted_join(
-    left: DataFrame, right: DataFrame, right_rows: int, on: str, how: str = "inner"
+    left: DataFrame, right: DataFrame, right_rows: int, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join a narrow table of known length: broadcast if it is short, else :func:`skew_join`.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,10 +41,11 @@ def map_concurrently(
     """Run one Spark action per item, several at a time, and return the results in order.
 
     The short stages of one action leave cores idle that another can use. Each action inherits
-    the caller's job group, so cancelling the caller cancels them all.
+    the caller's context and job group, so cancelling the caller cancels them all.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheriting(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

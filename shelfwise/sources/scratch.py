@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list["_ScratchTable"]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, made ready for ``checkpoint()``.
+    """The folder that ``spark.checkpoint.dir`` names, made ready for MLlib's checkpoints too.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
@@ -29,17 +36,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, cutting their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once for several readers and cut their lineage, through a Parquet table.
 
+    Unlike a checkpoint, a table is read by column, takes pushed-down filters, and tells the
+    planner its true size, which an estimate carried through a loop of joins soon overshoots.
+    """
+    spark = rows.sparkSession
+    table = _ScratchTable(spark)
+    # Most columns here are ids or measurements, for which dictionaries cost more than they save.
+    rows.write.option("parquet.enable.dictionary", False).parquet(table.location)
+    _made_in_scope.get([]).append(table)
+    return spark.read.schema(rows.schema).parquet(table.location)
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, through a Parquet table, so that Spark learns the true size.
 
-    A checkpoint inherits the size estimate of its plan. In a loop that joins a result with
-    itself, that estimate is squared on every pass until planning takes longer than the work.
-    """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, when the block ends, the tables that :func:`materialize` wrote inside it."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            table.discard()
+
+
+class _ScratchTable(Folder):
+    """A folder under a random name of its own choosing: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.location = scratch_path(spark, "table")
+        super().__init__(spark, self.location)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._path, True)

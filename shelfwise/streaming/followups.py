@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.dates import utc_day
-from shelfwise.operators.events import explicit_events
+from shelfwise.operators.events import drop_redeliveries, explicit_events
 from shelfwise.operators.followups import request_followups
 from shelfwise.operators.joins import skew_join
 from shelfwise.operators.sides import PAIR, union_all
@@ -49,7 +49,7 @@ def start(
         nearby = materialize(_near(ratings, "rated_at", due, "requested_at", other_day=1))
         version.write(FOLLOWUPS.name, request_followups(due, nearby))
 
-    both = union_all([asked, rated]).dropDuplicates(["request_id", "event_id"])
+    both = union_all([drop_redeliveries(asked, "request_id"), drop_redeliveries(rated)])
     return maintain(both, log, apply, every)
 
 

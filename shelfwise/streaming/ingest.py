@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.events import ACCEPTED, validate_events
+from shelfwise.operators.events import ACCEPTED, drop_redeliveries, validate_events
 from shelfwise.operators.sides import union_all
 from shelfwise.sources.store import Store
 from shelfwise.sources.tables import SCHEMAS
@@ -24,7 +24,7 @@ def start(events: DataFrame, store: Store, every: str | None = None) -> list[Str
     tables = {ACCEPTED: (valid, ["received_day"]), QUARANTINE: (~valid, [])}
     queries = []
     for table, (belongs, partitions) in tables.items():
-        writer = checked.where(belongs).dropDuplicates(["event_id"]).writeStream.format("parquet")
+        writer = drop_redeliveries(checked.where(belongs)).writeStream.format("parquet")
         writer = writer.partitionBy(partitions).option("path", f"{store.path}/{table}")
         queries.append(start_query(store.spark, writer, store, table, every))
     return queries

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwise.sources.changelog import Changelog
 from shelfwise.sources.folders import Folder
+from shelfwise.sources.scratch import scratch_scope
 from shelfwise.sources.store import Store, Version
 from shelfwise.sources.tables import read_table, table_path
 
@@ -23,8 +24,7 @@ def read_feed(
 ) -> DataFrame:
     """An input table as a stream with its declared schema; files added to it arrive as they land.
 
-    A backlog is taken ``bytes_per_batch`` at a time, which also bounds how many copies of one
-    event can meet in a task.
+    A backlog is taken ``bytes_per_batch`` at a time.
     """
     schema = read_table(spark, data_dir, table).schema
     path = table_path(spark, data_dir, table)
@@ -72,7 +72,7 @@ def maintain(
             # The stateful operators upstream still have to see the rows.
             batch.write.format("noop").mode("append").save()
             return
-        with log.batch(label) as version:
+        with scratch_scope(), log.batch(label) as version:
             # Read back from storage, the rows can be used twice and planned adaptively.
             apply(version.write(ARRIVALS, batch), version)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.operators.events import drop_redeliveries
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.recommend import answer_requests
 from shelfwise.sources.changelog import Changelog, LoggedTable
@@ -23,7 +24,7 @@ def start(
     def apply(new_requests: DataFrame, version: Version) -> None:
         version.write(RESPONSES.name, answer_requests(new_requests, factors))
 
-    unseen = requests.select("request_id", "user_id", "model_name").dropDuplicates(["request_id"])
+    unseen = drop_redeliveries(requests.select("request_id", "user_id", "model_name"), "request_id")
     return maintain(unseen, Changelog(store, [RESPONSES]), apply, every)
 
 

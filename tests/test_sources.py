@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import imports, profiling, profiling_sql
+from shelfwise.session import map_concurrently
 from shelfwise.sources import catalog_files, scratch, sqlite
 from shelfwise.sources.changelog import Changelog, LoggedTable
 from shelfwise.sources.store import Store
@@ -119,11 +120,20 @@ def test_a_changelog_reads_the_same_across_compactions(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
-    (file,) = scratch.materialize_as_table(spark.range(0, 3, 1, 1)).inputFiles()
+    (file,) = scratch.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
     assert Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).is_relative_to(shared)
 
 
+def test_a_scope_discards_its_own_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        (own,) = map_concurrently(spark, scratch.materialize, [spark.range(0, 3, 1, 1)])
+        (file,) = own.inputFiles()
+        assert own.count() == 3
+    assert not Path(file.removeprefix("file:")).exists() and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
