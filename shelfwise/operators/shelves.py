@@ -12,6 +12,7 @@ from shelfwise.operators.sides import count_by
 from shelfwise.sources.scratch import materialize
 
 _BOOKS_PER_SIGNATURE = 3
+_BOOKS_PER_SLICE = 50_000
 
 
 def similar_shelves(
@@ -28,10 +29,12 @@ def similar_shelves(
     """
     shelves = materialize(shelves)
     sizes = materialize(count_by(shelves, "user_id").where(F.col("n") >= min_books))
-    shelves = skew_join(shelves, sizes, "user_id", "left_semi").select("user_id", "isbn")
     band_misses = max(1 - min_jaccard**_BOOKS_PER_SIGNATURE, miss_rate)
     n_bands = math.ceil(math.log(miss_rate, band_misses))
-    buckets = materialize(_buckets(shelves, n_bands, seed))
+    # With a shelf in one task, or a huge one in a few, its signatures shrink before the shuffle.
+    part = F.pmod(F.hash("isbn"), F.ceil(F.col("n") / _BOOKS_PER_SLICE))
+    gathered = skew_join(shelves, sizes, "user_id").repartition("user_id", part)
+    buckets = materialize(_buckets(gathered, n_bands, seed))
 
     candidates = overlapping_pairs(buckets, "user_id", "bucket", min_common=1).select(
         F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b")
