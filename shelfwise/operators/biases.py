@@ -1,5 +1,7 @@
 """A rating as the overall mean plus the user's generosity plus the book's quality."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from shelfwise.operators.joins import counted_join
 from shelfwise.operators.sides import BOOK, SIDES, USER, for_both_sides
 from shelfwise.sources.scratch import materialize
 
+# Sweeps in one plan share their shuffles of the ratings, but a long plan is slow to optimise.
+_SWEEPS_PER_PLAN = 3
+
 
 def fit_biases(ratings: DataFrame, sweeps: int = 15, damping: float = 5) -> DataFrame:
     """``kind``, ``id``, ``n_ratings`` and ``bias`` of every user and book of cleaned ratings.
@@ -24,7 +29,9 @@ def fit_biases(ratings: DataFrame, sweeps: int = 15, damping: float = 5) -> Data
 
     biases = {}
     adjusted = ratings.withColumn("bias", F.lit(0.0))
-    for side in (BOOK, USER) * sweeps:
-        biases[side] = materialize(adjusted.groupBy(side.key).agg(*refit))
+    for sweep, side in product(range(1, sweeps + 1), (BOOK, USER)):
+        biases[side] = adjusted.groupBy(side.key).agg(*refit)
+        if side == BOOK and sweep % _SWEEPS_PER_PLAN == 0:
+            biases[side] = materialize(biases[side])
         adjusted = counted_join(ratings, biases[side].drop("n_ratings"), n_ids[side], side.key)
     return for_both_sides(lambda side: biases[side].select(side.text_id, "n_ratings", "bias"))

@@ -25,12 +25,13 @@ def predict_unrated_books(
     then learns how much each trait matters. The model has one weight per trait, whatever the
     number of authors or words, and a book's say levels off so that no bestseller dominates.
     """
-    rated = materialize(pairs.groupBy("isbn").agg(F.count("*").alias("n"), F.avg("rating").alias("m")))
-    n = F.col("n")
-    mean = rated.agg(F.sum(n * F.col("m")) / F.sum(n)).first()[0]
-    overall_mean = F.lit(mean).cast("double")
+    rated = materialize(
+        pairs.groupBy("isbn").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+    )
+    n, mean = F.col("n"), F.col("mean")
+    overall_mean = F.lit(rated.agg(F.sum(n * mean) / F.sum(n)).first()[0]).cast("double")
     rated = rated.select(
-        "isbn", (n / (n + damping)).alias("weight"), (F.col("m") - overall_mean).alias("label")
+        "isbn", (n / (n + damping)).alias("weight"), (mean - overall_mean).alias("label")
     )
     described = materialize(skew_join(_traits(books), rated, "isbn", "left").fillna(0.0))
 

@@ -13,8 +13,8 @@ def k_core(pairs: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
     """The largest subset of the pairs in which every user and book has at least ``k``.
 
     One support filter removes the bulk. After that only the degree tables change: the ids that
-    fall short take one from each of their partners, side by side in turn, until none falls. The
-    pairs are scanned for each step but neither shuffled nor rewritten while few ids leave.
+    fall short take one from each of their partners, users and books in turn, until none falls.
+    The pairs are scanned for each step but neither shuffled nor rewritten while few ids leave.
     """
     pairs = materialize(min_support_filter(materialize(pairs), k, k))
     degrees = {side: materialize(count_by(pairs, side.key)) for side in SIDES}
@@ -25,8 +25,8 @@ def k_core(pairs: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
         leaving = degrees[side].where(n < k)
         if n_leaving := leaving.count():
             other = side.other
-            lost = count_by(counted_join(pairs, leaving, n_leaving, side.key, "left_semi"), other.key)
-            changes = degrees[other].union(lost.withColumn("n", -n))
+            lost = counted_join(pairs, leaving, n_leaving, side.key, "left_semi")
+            changes = degrees[other].union(count_by(lost, other.key).withColumn("n", -n))
             # Ids that left earlier come out negative here, and ids at 0 have no partner to affect.
             left = changes.groupBy(other.key).agg(F.sum(n).alias("n")).where(n > 0)
             degrees[side], degrees[other] = degrees[side].where(n >= k), materialize(left)
@@ -48,8 +48,8 @@ def rating_components(pairs: DataFrame) -> DataFrame:
 
     nodes = {USER: pairs.select("user_id", F.col("user_id").alias("node")).distinct(), BOOK: books}
     members = for_both_sides(lambda side: nodes[side].select(side.text_id, "node"))
-    members = skew_join(members, roots, "node", "left")
-    members = materialize(members.select("kind", "id", F.coalesce("root", "node").alias("component")))
+    component = F.coalesce("root", "node").alias("component")
+    members = materialize(skew_join(members, roots, "node", "left").select("kind", "id", component))
     sizes = members.groupBy("component").agg(
         *(F.count_if(F.col("kind") == side.kind).alias(f"n_{side.kind}s") for side in SIDES)
     )

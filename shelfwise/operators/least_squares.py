@@ -15,7 +15,7 @@ from shelfwise.operators.arrays import to_lists, to_matrix
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.joins import skew_join
 from shelfwise.operators.sides import BOOK, PAIR, SIDES, USER, Side, count_by, union_all
-from shelfwise.operators.training import ModelSpec
+from shelfwise.operators.specs import ModelSpec
 from shelfwise.sources.scratch import materialize
 
 RATINGS_PER_SLICE = 100_000
@@ -38,8 +38,8 @@ def solve_vectors(
     Each minimises its squared errors plus ``penalty`` times its rating count times its squared
     length. ``pairs`` comes from :func:`with_counts`, and ``fixed`` has a vector for every pair.
 
-    Normal equations add up. An id whose ratings meet in one batch is solved on the spot; a heavy
-    one is spread over tasks, and solved from the sum of their partial equations.
+    Normal equations add up. Most ids are solved on the spot. One with more ratings than a slice
+    holds is spread over tasks, and solved from the sum of their partial equations.
     """
     key, other, n = side.key, side.other.key, F.col("n_ratings")
     observed = skew_join(pairs, fixed.select(other, "features"), other)
@@ -48,7 +48,7 @@ def solve_vectors(
     spread = spread.sortWithinPartitions(key).select(key, "n_ratings", "rating", "features")
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_reduce_batch(batch, penalty) for batch in batches if batch.num_rows)
+        return (_reduce_batch(batch, penalty) for batch in _cut_at_ids(batches, ratings_per_slice))
 
     @F.arrow_udf("array<double>")
     def solve(equations: pa.Array, counts: pa.Array) -> pa.Array:
@@ -56,16 +56,29 @@ def solve_vectors(
         rank = int(np.sqrt(flat.shape[1]))
         return to_lists(_solve(flat.reshape(-1, rank, rank + 1), penalty * counts.to_numpy()))
 
-    schema = f"{key} {dict(pairs.dtypes)[key]}, n_ratings long, solved boolean, values array<double>"
+    key_type = dict(pairs.dtypes)[key]
+    schema = f"{key} {key_type}, n_ratings bigint, solved boolean, values array<double>"
     parts = materialize(spread.mapInArrow(reduce_batches, schema))
-    equations = vector_to_array(Summarizer.sum(array_to_vector("values")))
-    summed = parts.where(~F.col("solved")).groupBy(key, n).agg(equations.alias("values"))
-    return union_all(
-        [
-            parts.where("solved").select(key, n, F.col("values").alias("features")),
-            summed.select(key, n, solve("values", n).alias("features")),
-        ]
-    )
+    vectors = parts.where("solved").select(key, n, F.col("values").alias("features"))
+    heavy = parts.where(~F.col("solved"))
+    if heavy.isEmpty():
+        return vectors
+    equations = vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
+    summed = heavy.groupBy(key, n).agg(equations)
+    return vectors.union(materialize(summed.select(key, n, solve("values", n).alias("features"))))
+
+
+def _cut_at_ids(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that no id with at most ``limit`` rows straddles two."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_id_start = pc.index(rows[0], rows[0][-1]).as_py()
+        cut = last_id_start if len(rows) - last_id_start <= limit else len(rows)
+        held = [rows[cut:]]
+        if cut:
+            yield rows[:cut]
+    yield from filter(len, held)
 
 
 def _reduce_batch(batch: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
@@ -124,7 +137,7 @@ def refresh(
     def updated(side: Side) -> DataFrame:
         new = vectors[side].select(side.key, F.col("features").cast("array<float>").alias("new"))
         joined = model.of(side).join(new, side.key, "left")
-        return joined.select(side.key, "model_name", F.coalesce("new", "features").alias("features"))
+        return joined.withColumn("features", F.coalesce("new", "features")).drop("new")
 
     return Factors(*map(updated, SIDES)), union_all(history)
 

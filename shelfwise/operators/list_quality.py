@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import interactions
 from shelfwise.operators.factors import Factors
-from shelfwise.operators.joins import skew_join
 from shelfwise.operators.recommend import LIST_LENGTH, most_popular_unseen, recommend
 from shelfwise.operators.sides import PAIR, count_by, union_all
 from shelfwise.session import map_concurrently

@@ -67,7 +67,9 @@ def heavy_hitters(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:
     second scan counts only those, so the long tail of ids is never shuffled.
     """
     n_total, types = ratings.count(), dict(ratings.dtypes)
-    suspects = dict(zip(PAIR, ratings.freqItems(PAIR, min_share / 2).first()))
+    # One task merges the summaries, so there is one per core rather than one per input split.
+    per_core = ratings.coalesce(ratings.sparkSession.sparkContext.defaultParallelism)
+    suspects = dict(zip(PAIR, per_core.freqItems(PAIR, min_share / 2).first()))
 
     def counted(side: Side) -> DataFrame:
         ids = [each for each in suspects[side.key] if each is not None]

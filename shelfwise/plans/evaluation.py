@@ -12,7 +12,7 @@ from shelfwise.operators.cleaning import float_ratings
 from shelfwise.operators.events import rate_events
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.recommend import recommend
-from shelfwise.operators.training import HIGH_RANK, LOW_RANK
+from shelfwise.operators.specs import HIGH_RANK, LOW_RANK
 from shelfwise.plans.inputs import new_ratings, rated_pairs, raw_ratings
 from shelfwise.sources.tables import read_tables
 

@@ -54,4 +54,5 @@ def fuzzy_work_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_work_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the ratings of all the entries that match as one work, each reader counting once."""
-    return summaries.work_summary(rated_pairs(spark, data_dir), fuzzy_work_matching(spark, data_dir))
+    editions = fuzzy_work_matching(spark, data_dir)
+    return summaries.work_summary(rated_pairs(spark, data_dir), editions)

@@ -74,6 +74,20 @@ FROM new_ratings JOIN means USING (user_id) LEFT JOIN opinions USING (user_id, i
 GROUP BY ALL
 """
 
+ITEM_BASED_PREDICTIONS = f"""
+WITH {CLEANED_RATINGS}, {NEW_RATINGS},
+means AS (SELECT isbn, avg(rating) AS mean FROM cleaned GROUP BY isbn),
+opinions AS (
+    SELECT c.user_id, n.isbn, similarity, c.rating - m.mean AS lean
+    FROM ({BOOK_NEIGHBORS}) n
+    JOIN cleaned c ON c.isbn = neighbor_isbn JOIN means m ON m.isbn = neighbor_isbn
+)
+SELECT event_id, user_id, isbn, rating::FLOAT AS rating, count(lean) AS n_neighbors,
+    max(mean) + coalesce(sum(similarity * lean) / sum(similarity), 0) AS prediction
+FROM new_ratings JOIN means USING (isbn) LEFT JOIN opinions USING (user_id, isbn)
+GROUP BY ALL
+"""
+
 ALL_SIMILAR_SHELVES = """
 WITH shelves AS (
     SELECT user_id, isbn, count(*) OVER (PARTITION BY user_id) AS n

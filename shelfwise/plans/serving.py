@@ -11,7 +11,7 @@ from shelfwise.operators.recommend import most_popular_unseen, recommend, simila
 from shelfwise.operators.segments import taste_segments
 from shelfwise.operators.shortlists import approx_recommend
 from shelfwise.operators.sides import BOOK, USER, Side, count_by
-from shelfwise.operators.training import HIGH_RANK, LOW_RANK
+from shelfwise.operators.specs import HIGH_RANK, LOW_RANK
 from shelfwise.plans.inputs import rated_pairs, raw_ratings
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.store import Store

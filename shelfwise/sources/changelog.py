@@ -30,16 +30,16 @@ class LoggedTable:
 class Changelog:
     """Upserts over a :class:`Store`: each version holds one batch of changes to all its tables.
 
-    A batch writes at most one row per key. Reading a keyed table resolves the versions since the
-    last snapshot; after ``compact_after`` of them a new snapshot is written, which keeps the cost
-    of a read close to the size of the table.
+    A batch writes at most one row per key. Reading resolves the versions since the last snapshot;
+    after ``compact_after`` of them a new snapshot is written, which keeps the cost of a read close
+    to the size of the table.
     """
 
     def __init__(
-        self, store: Store, tables: Sequence[LoggedTable], compact_after: int = 32
+        self, store: Store, tables: Sequence[LoggedTable], compact_after: int | None = 32
     ) -> None:
         self.store = store
-        self.keyed_tables = [table for table in tables if table.key]
+        self.tables = tables
         self.compact_after = compact_after
 
     def has(self, label: str) -> bool:
@@ -51,22 +51,23 @@ class Changelog:
         """Open a version into which the changed rows of every table must be written."""
         with self.store.new_version(label) as version:
             yield version
-        if self.keyed_tables and len(self._since_snapshot()) > self.compact_after:
+        if self.compact_after and len(self._since_snapshot()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Write the standing rows of the keyed tables as a snapshot."""
+        """Write the standing rows as a snapshot, after which no earlier version is read."""
         with self.store.new_version(SNAPSHOT) as version:
-            version.write_all({table.name: self.read(table) for table in self.keyed_tables})
+            version.write_all({table.name: self.read(table) for table in self.tables})
 
     def read(self, table: LoggedTable, only: DataFrame | None = None) -> DataFrame:
-        """The standing rows, or just those whose key occurs in ``only``."""
-        spark = self.store.spark
-        batches = (version for version in self.store.versions() if version.label != SNAPSHOT)
-        versions = self._since_snapshot() if table.key else list(batches)
-        if not versions:
-            return literal_table(spark, [], table.schema)
-        rows = spark.read.schema(table.schema).parquet(*(each.path(table.name) for each in versions))
+        """The standing rows, or just those that match a row of ``only`` in its key columns.
+
+        The match comes before the versions are resolved, so the other rows are not shuffled.
+        """
+        paths = [version.path(table.name) for version in self._since_snapshot()]
+        if not paths:
+            return literal_table(self.store.spark, [], table.schema)
+        rows = self.store.spark.read.schema(table.schema).parquet(*paths)
         if not table.key:
             return rows
 
@@ -74,7 +75,8 @@ class Changelog:
         version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+/[^/]+$", 1).cast("long")
         rows = rows.withColumn("order", F.struct(*table.precedence or [version]))
         if only is not None:
-            rows = rows.join(only.select(*table.key).distinct(), list(table.key), "left_semi")
+            matched = [column for column in table.key if column in only.columns]
+            rows = rows.join(only.select(*matched).distinct(), matched, "left_semi")
         values = F.struct(*(column for column in columns if column not in table.key))
         standing = rows.groupBy(*table.key).agg(F.max_by(values, "order").alias("values"))
         return standing.select(*table.key, "values.*").select(*columns)

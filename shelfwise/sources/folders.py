@@ -4,11 +4,12 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a local disk, HDFS or an object store. It can list and add, never delete."""
+    """A path on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(str(path))
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(str(path))
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,9 +24,11 @@ class Folder:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._hadoop.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
+        # One string for the whole listing spares several calls into the JVM per entry.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, and the folder if need be; fail if the file is already there."""
-        self._file_system.create(self._to_path(self._path, name), False).close()
+        self._file_system.create(self._hadoop.Path(self._path, name), False).close()

@@ -23,7 +23,7 @@ FOLLOWUPS = LoggedTable(
     "followups",
     "request_id bigint, user_id bigint, model_name string, requested_at timestamp, "
     "n_ratings bigint, mean_rating double, first_rated_at timestamp",
-    key=("request_id",),
+    key=("user_id", "request_id"),
 )
 TABLES = (RATINGS, FOLLOWUPS)
 
@@ -42,7 +42,8 @@ def start(
 
     def apply(arrivals: DataFrame, version: Version) -> None:
         new = version.write(RATINGS.name, arrivals.dropna(subset="event_id").select(*_RATING))
-        reopened = _near(log.read(FOLLOWUPS), "requested_at", new, "rated_at", other_day=-1)
+        earlier = log.read(FOLLOWUPS, only=new)
+        reopened = _near(earlier, "requested_at", new, "rated_at", other_day=-1)
         due = union_all([arrivals.dropna(subset="request_id"), reopened]).select(*_REQUEST)
         due = materialize(due)
         ratings = union_all([log.read(RATINGS), new])

@@ -25,7 +25,7 @@ def start(
         version.write(RESPONSES.name, answer_requests(new_requests, factors))
 
     unseen = drop_redeliveries(requests.select("request_id", "user_id", "model_name"), "request_id")
-    return maintain(unseen, Changelog(store, [RESPONSES]), apply, every)
+    return maintain(unseen, Changelog(store, [RESPONSES], compact_after=None), apply, every)
 
 
 def read(store: Store) -> DataFrame:

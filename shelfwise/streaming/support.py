@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.cleaning import MIN_SUPPORT
 from shelfwise.operators.events import explicit_events
-from shelfwise.operators.joins import skew_join
 from shelfwise.operators.ranking import top_k
-from shelfwise.operators.sides import PAIR, activity_counts, once_per_side
+from shelfwise.operators.sides import PAIR, once_per_side, union_all
 from shelfwise.sources.changelog import Changelog, LoggedTable
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.store import Store, Version
@@ -18,7 +17,7 @@ _ID = ["kind", "id"]
 PROGRESS = LoggedTable(
     "support_progress",
     "kind string, id string, n_before bigint, reached_at timestamp, "
-    "earliest array<struct<rated_at: timestamp, partner: string>>",
+    "earliest array<struct<partner: string, rated_at: timestamp>>",
     key=tuple(_ID),
 )
 
@@ -30,29 +29,30 @@ def start(
     every: str | None = None,
     min_count: int = MIN_SUPPORT,
 ) -> list[StreamingQuery]:
-    """Track, for each id that is short of support, its ``min_count`` earliest new partners.
+    """Keep the ``min_count`` earliest partners of each id; those of ``known_pairs`` come first.
 
     That bounded list is all it takes: a late event can only move a partner earlier, and a
     redelivered one changes nothing.
     """
     log = Changelog(store, [PROGRESS])
-    known_pairs = materialize(known_pairs.select(*PAIR))
-    known_counts = materialize(activity_counts(known_pairs).withColumnRenamed("n", "n_before"))
-    first_time = F.min("rated_at").alias("rated_at")
+    known = once_per_side(known_pairs).select(*_ID, "partner")
+    known = materialize(top_k(known, _ID, ["partner"], min_count).drop("place"))
 
     def apply(ratings: DataFrame, version: Version) -> None:
-        pairs = skew_join(ratings, known_pairs, PAIR, "left_anti").groupBy(*PAIR).agg(first_time)
-        arrived = materialize(once_per_side(pairs).select(*_ID, "rated_at", "partner"))
-        stored = log.read(PROGRESS, only=arrived).select(*_ID, F.inline("earliest"))
-        partners = arrived.unionByName(stored).groupBy(*_ID, "partner").agg(first_time)
-        earliest = top_k(partners, _ID, ["rated_at", "partner"], min_count).groupBy(*_ID)
-        earliest = earliest.agg(
-            F.sort_array(F.collect_list(F.struct("rated_at", "partner"))).alias("earliest")
+        arrived = once_per_side(ratings).select(*_ID, "partner", "rated_at")
+        touched = arrived.select(*_ID).distinct()
+        stored = log.read(PROGRESS, only=touched).select(*_ID, F.inline("earliest"))
+        # A known partner has no time, and keeps none when it is rated again.
+        since = F.when(F.bool_and(F.isnotnull("rated_at")), F.min("rated_at")).alias("rated_at")
+        partners = union_all([arrived, stored, known.join(touched, _ID, "left_semi")])
+        partners = partners.groupBy(*_ID, "partner").agg(since)
+        earliest = top_k(partners, _ID, [F.asc_nulls_first("rated_at"), "partner"], min_count)
+        progress = earliest.groupBy(*_ID).agg(
+            F.count_if(F.isnull("rated_at")).alias("n_before"),
+            F.max(F.when(F.col("place") == min_count, F.col("rated_at"))).alias("reached_at"),
+            F.collect_list(F.struct("partner", "rated_at")).alias("earliest"),
         )
-        missing = (min_count - F.col("n_before")).cast("int")
-        short = earliest.join(known_counts, _ID, "left").fillna({"n_before": 0}).where(missing > 0)
-        reached_at = F.get("earliest.rated_at", missing - 1)
-        version.write(PROGRESS.name, short.withColumn("reached_at", reached_at))
+        version.write(PROGRESS.name, progress.where(F.col("n_before") < min_count))
 
     ratings = explicit_events(events).select(*PAIR, "rated_at").dropna()
     return maintain(ratings, log, apply, every)

@@ -55,6 +55,15 @@ def test_days_and_weeks_are_utc(spark):
     check(spark, dates.utc_week, weeks, "timestamp")
 
 
+@pytest.mark.parametrize("length", [3, 20, 50])
+def test_dot_products_of_any_length(spark, length):
+    vector = [0.5 * number for number in range(length)]
+    rows = [(vector, vector), (vector, None), (None, vector)]
+    pairs = literal_table(spark, rows, "a array<float>, b array<float>")
+    products = [product for (product,) in pairs.select(numeric.dot("a", "b")).collect()]
+    assert products == [sum(weight**2 for weight in vector), None, None]
+
+
 def test_errors_pool_from_groups(spark):
     rows = [(1, 8, 5.0), (1, 6, 10.0), (2, 7, 7.0)]
     scored = literal_table(spark, rows, "user_id int, rating int, prediction double")

@@ -94,9 +94,10 @@ def test_overlapping_pairs_equal_brute_force(spark, min_common, entries_per_bloc
     )
 
 
-def test_popular_lists_skip_any_amount_of_history(spark):
+@pytest.mark.parametrize("n", [4, 70])
+def test_popular_lists_skip_any_amount_of_history(spark, n):
     rng = random.Random(3)
-    books = [("m", f"b{number:02d}", rng.randrange(9)) for number in range(57)]
+    books = [("m", f"b{number:03d}", rng.randrange(9)) for number in range(257)]
     ranking = [isbn for _, isbn, _ in sorted(books, key=lambda book: (-book[2], book[1]))]
     seen = {user: [isbn for isbn in ranking if rng.random() < user / 20] for user in range(21)}
     seen |= {30: ranking[:40], 31: ranking[1:], 32: ranking[4:]}
@@ -105,13 +106,13 @@ def test_popular_lists_skip_any_amount_of_history(spark):
         literal_table(spark, [("m", user) for user in seen], "model_name string, user_id bigint"),
         literal_table(spark, books, "model_name string, isbn string, popularity bigint"),
         literal_table(spark, [(user, isbn) for user in seen for isbn in seen[user] * 2], PAIRS),
-        n=4,
+        n,
     )
     found = defaultdict(list)
     for _, user, _, isbn, _ in rows_of(lists):
         found[user].append(isbn)
     for user in seen:
-        assert found[user] == [isbn for isbn in ranking if isbn not in seen[user]][:4]
+        assert found[user] == [isbn for isbn in ranking if isbn not in seen[user]][:n]
 
 
 def share_of_hits(lists, data_dir):

@@ -55,7 +55,7 @@ def test_catalog_files_lose_nothing(spark, tmp_path):
     values = [None, "", " ", " a ", '"', '""', '"a"', "\\", '\\"', ";", "\r", "\n", "\r\n", "\n\r"]
     values += ["\t", "#a", "\\N", "null", "007", "﻿a", "a\0b", "\0", " ", "🌙" * 200_000]
     rows = [(value,) * 8 for value in values]
-    rows += [(value, "x", *reversed(values[place : place + 6])) for place, value in enumerate(values)]
+    rows += [(value, "x", *reversed(values[at : at + 6])) for at, value in enumerate(values)]
     books = literal_table(spark, rows * 2, SCHEMAS["books"])
     catalog_files.write_catalog_files(books, str(tmp_path / "files"), rows_per_file=7)
     imported = imports.import_catalog_files(spark, str(tmp_path / "files"))

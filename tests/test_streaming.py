@@ -95,5 +95,6 @@ def test_a_running_job_keeps_its_table_current(spark, feeds, tmp_path):
 
 def test_accepted_events_are_divided_by_day(spark, odd_tables, tmp_path):
     events = live.stream_ingest_ratings(spark, odd_tables, str(tmp_path))
-    days = {f"received_day={row.received_day}" for row in events.where("status = 'accepted'").collect()}
+    accepted = events.where("status = 'accepted'").collect()
+    days = {f"received_day={event.received_day}" for event in accepted}
     assert {folder.name for folder in (tmp_path / "accepted").glob("received_day=*")} == days

@@ -147,7 +147,11 @@ def test_a_vector_is_the_same_when_its_ratings_are_spread_over_tasks(spark, smal
     users = Factors.read(spark, small_tables).only("ibcf").users
     pairs = rated_pairs(spark, small_tables).join(users, "user_id", "left_semi")
     expected = ridge_vectors(pairs.toPandas(), BOOK, saved_vectors(small_tables, USER))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_small_batches = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, many_small_batches):
         counted = least_squares.with_counts(pairs, BOOK)
         solved = least_squares.solve_vectors(counted, BOOK, users, 0.1, ratings_per_slice=10)
     assert solved.count() == len(expected)
