@@ -1,7 +1,8 @@
-"""Creating a session, and running independent Spark actions side by side in it."""
+"""Creating and configuring a session, and running independent Spark actions side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -25,13 +26,26 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "shelfwise",
     master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+    """Return a session with the recommended settings and any ``overrides``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def map_concurrently(

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfwise.session import settings
 from shelfwise.sources.changelog import Changelog
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.scratch import scratch_scope
@@ -14,6 +15,10 @@ from shelfwise.sources.tables import read_table, table_path
 # The table of a version that holds the rows of its micro-batch.
 ARRIVALS = "arrivals"
 
+# Overrides the number of state partitions, which is fixed when a job first starts.
+STATE_PARTITIONS_SETTING = "spark.shelfwise.statePartitions"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,18 +44,25 @@ def read_feed(
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, store: Store, name: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that polls at the interval ``every``, or without one catches up and ends.
-
-    State grows with the feed when there is no watermark, so it is kept on disk, not on the heap.
-    """
+    """Start a query that polls at the interval ``every``, or without one catches up and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{store.path}/_stream/{name}")
-    provider = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK if provider == _ON_HEAP else provider)
-    try:
+    # A query copies the session's settings as it starts, so they are changed only for that long.
+    with settings(spark, _state_settings(spark)):
         return writer.start()
-    finally:
-        spark.conf.set(_STATE_STORE, provider)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State on disk, as it grows with the feed, and in no more partitions than there are cores.
+
+    Every state partition is opened and committed in every batch, however little it receives.
+    """
+    provider = spark.conf.get(_STATE_STORE)
+    one_per_core = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    return {
+        _STATE_STORE: _ON_DISK if provider == _ON_HEAP else provider,
+        _PARTITIONS: spark.conf.get(STATE_PARTITIONS_SETTING, str(one_per_core)),
+    }
 
 
 def maintain(

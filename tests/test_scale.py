@@ -12,8 +12,9 @@ from shelfwise.operators.followups import request_followups
 from shelfwise.operators.ranking import number_rows, running_totals, top_k
 from shelfwise.operators.sides import count_by
 from shelfwise.plans import insights, neighborhoods, preparation, serving
+from shelfwise.session import settings
 from shelfwise.sources.scratch import materialize
-from tests.support import assert_same_rows, executed_plan, query, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, query, rows_of
 from tests.test_sql_agreement import statement_of
 
 # Makes kilobytes behave as gigabytes do: nothing is broadcast and hot partitions are split.

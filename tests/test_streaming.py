@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwise.plans import live, live_sql
+from shelfwise.session import settings
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.store import Store
-from shelfwise.streaming import book_averages
+from shelfwise.streaming import book_averages, histograms
 from shelfwise.streaming.running import read_feed
-from tests.support import assert_same_rows, query
+from tests.odd_tables import START
+from tests.support import assert_same_rows, query, rows_of, write_table
 
 FEEDS = ("rating_events", "rec_requests")
 JOBS = [job for name, job in vars(live).items() if name.startswith("stream_")]
@@ -93,6 +95,20 @@ def test_a_running_job_keeps_its_table_current(spark, feeds, tmp_path):
         running.stop()
 
 
+def test_state_is_on_disk_and_a_storm_of_copies_is_thinned_out_first(spark, tmp_path):
+    write_table(tmp_path, "rating_events", [(1, 1, "a", 5, "rate", START, START)] * 50_000)
+    events, store = read_feed(spark, str(tmp_path), "rating_events"), Store(spark)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        (finished,) = histograms.start(events, store)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    finished.awaitTermination()
+    ids = {each.operatorName: each for each in finished.lastProgress.stateOperators}["dedupe"]
+    assert ids.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert "rocksdbPutCount" in ids.customMetrics
+    assert ids.customMetrics["numDroppedDuplicateRows"] < 50
+    assert rows_of(histograms.read(store)) == [("book", 1, 1), ("user", 1, 1)]
+
+
 def test_accepted_events_are_divided_by_day(spark, odd_tables, tmp_path):
     events = live.stream_ingest_ratings(spark, odd_tables, str(tmp_path))
     accepted = events.where("status = 'accepted'").collect()

@@ -12,8 +12,9 @@ from shelfwise.operators.sides import BOOK, SIDES, USER
 from shelfwise.plans import serving, structure
 from shelfwise.plans.inputs import rated_pairs
 from shelfwise.plans.inputs_sql import CLEANED_RATINGS, RATED_PAIRS
+from shelfwise.session import settings
 from shelfwise.sources.tables import literal_table
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 PAIRS = f"WITH {RATED_PAIRS} FROM pairs"
 CLEANED = f"WITH {CLEANED_RATINGS} FROM cleaned"
