@@ -56,7 +56,7 @@ def _buckets(shelves: DataFrame, n_bands: int, seed: int) -> DataFrame:
 
     Each band hashes the catalogue into three parts and signs a shelf with its smallest hash in
     each. Unlike three independent MinHashes, these are always different books, so a bestseller
-    alone cannot put its readers into one bucket.
+    decides at most one of the three.
     """
     hashed = shelves.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_bands))).alias("band"))
     hashed = hashed.withColumn("hash", F.xxhash64(F.lit(seed), "band", "isbn"))
