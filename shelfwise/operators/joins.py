@@ -22,7 +22,7 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"The join key {key} must have the same type on both sides")
     left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (left, right))
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")

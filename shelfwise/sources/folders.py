@@ -16,6 +16,10 @@ class Folder:
         """Whether there is a file or a folder at the path."""
         return self._file_system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path in full, with the scheme of the file system that Spark takes it to be on."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._file_system.isFile(self._path)
