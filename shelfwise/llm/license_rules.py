@@ -71,7 +71,7 @@ apache-2 | reproduction | terms and conditions for use reproduction and distribu
 artistic-1 | semblance | copyright holder maintains some semblance of artistic control
 artistic-2 | artistic | copyright holder maintains some artistic control over the development
 beerware | beer | you think this stuff is worth it you can buy (?:me|us) a beer in return
-blue-oak | contributors | gives everyone as much permission to work with this software as possible
+blue-oak | everyone | gives everyone as much permission to work with this software as possible
 boost-1 | hereby | free of charge to any person or organization obtaining a copy of the software
 bsd | redistribution | redistribution and use in source and binary forms with or without modification
 bsd-3-clause | endorse | neither the name of(?: [^ ]+){1,20} may be used to endorse or promote
