@@ -17,6 +17,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Recording the Python line behind every expression takes longer than most tests' data.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.driver.memory": "3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.ui.retainedJobs": "20",
