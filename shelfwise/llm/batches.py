@@ -1,5 +1,6 @@
 """Working on Arrow batches of texts inside a task, in slices of bounded size."""
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -15,6 +16,8 @@ ROW_BYTES = 256
 
 # The bytes with which the UTF-8 form of a white-space character can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -60,8 +63,9 @@ def strings_of(data: np.ndarray, offsets: np.ndarray, data_type: pa.DataType) ->
 class WordwiseEncoder:
     """Encodes texts word by word and remembers the ids of the words that it has met.
 
-    Texts are cut before each space that is followed by something other than white space. No token
-    crosses such a place in a tokenizer that splits on words first, so its ids do not change.
+    Texts are cut before each space that is followed by something other than white space, and
+    between a letter and closing punctuation. No token crosses such a place in a tokenizer that
+    splits into words first, so its ids do not change.
     """
 
     def __init__(
@@ -74,7 +78,9 @@ class WordwiseEncoder:
         """The ids of each text."""
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & ~_MAY_BEGIN_SPACE[data[1:]]
+        spaces, marks = np.flatnonzero(data[:-1] == 0x20), np.flatnonzero(_ENDS_WORD[data])
+        is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+        is_cut[marks] = _IS_LETTER[data[marks - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = strings_of(data, cuts, pa.string()).dictionary_encode()

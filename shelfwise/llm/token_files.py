@@ -10,21 +10,20 @@ of them and two numbers per document.
 """
 
 import bisect
-import os
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shelfwise.llm.batches import WordwiseEncoder, bounded_ranges, offsets_of, slices
+from shelfwise.llm.batches import bounded_ranges, offsets_of, slices
 from shelfwise.llm.columns import text_or_empty
 from shelfwise.llm.elias_fano import EliasFano
+from shelfwise.llm.json_tokenizer import JsonTokenizer
 from shelfwise.llm.shard_files import ShardFolder, shard_bounds, sort_into_shards, task_per_shard
 from shelfwise.operators.ranking import running_totals
 from shelfwise.sources.store import Store, Version
@@ -34,7 +33,6 @@ SHARD_BYTES = 128 << 20
 # A mark of the format, the bytes per id, the documents without a doc id, and the first doc id.
 _HEADER = "<4sBIq"
 _MARK = b"TOK1"
-_TEXTS_PER_CALL = 1_000
 _DOCS_PER_READ = 4_096
 _IDS_PER_READ = 1 << 20
 
@@ -50,8 +48,8 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and commit the files as a new version.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library; no special tokens are added.
-    Set ``wordwise`` if its tokens never reach across a space into the next word: each distinct word
-    of a shard is then encoded only once. A shard holds about ``shard_bytes`` of text.
+    Set ``wordwise`` if it splits texts into words and punctuation first: each distinct word of a
+    shard is then encoded only once. A shard holds about ``shard_bytes`` of text.
 
     A null text is written like an empty one, as ``end_id`` alone. Rows without a ``doc_id`` come
     first, rows that share one are all written in the order of their texts, and other columns are
@@ -59,7 +57,7 @@ def write_token_files(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    largest_id = max(end_id, JsonTokenizer(definition).largest_id())
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
 
     texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
@@ -71,7 +69,7 @@ def write_token_files(
             rows = slices(batches, "text")
             if (first := next(rows, None)) is None:
                 return
-            shard, encode = first["shard"][0].as_py(), _encoder(definition, wordwise)
+            shard, encode = first["shard"][0].as_py(), JsonTokenizer(definition).encoder(wordwise)
             doc_ids, lengths = [], []
             with folder.create(f"{_stem(shard)}.ids") as output:
                 for batch in chain([first], rows):
@@ -180,19 +178,3 @@ def _index(doc_ids: list[int | None], boundaries: np.ndarray, id_type: np.dtype)
     steps = np.array([doc_id - first_id for doc_id in named], np.uint64)
     header = struct.pack(_HEADER, _MARK, id_type.itemsize, len(doc_ids) - len(named), first_id)
     return header + EliasFano.encode(boundaries).to_bytes() + EliasFano.encode(steps).to_bytes()
-
-
-def _encoder(definition: str, wordwise: bool) -> Callable[[pa.Array], pa.ListArray]:
-    # A task has one core; the library would start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> pa.ListArray:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        lists = ([encoding.ids for encoding in some] for some in encoded)
-        return pa.concat_arrays([pa.array(some, pa.list_(pa.int32())) for some in lists])
-
-    return WordwiseEncoder(encode) if wordwise else lambda texts: encode(texts.to_pylist())
