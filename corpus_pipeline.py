@@ -1,9 +1,13 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
-the last return the columns of their input, with ``n_chars`` brought up to date where a text changed.
+the last return the columns of their input, with ``n_chars`` kept equal to the text's length.
+
+To run it: ``spark-submit corpus_pipeline.py <data_dir> <output_dir>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from shelfwise.llm.jobs import SOURCE_WEIGHTS
 from shelfwise.llm.near_dedup import drop_near_duplicates
 from shelfwise.llm.quality import filter_quality
 from shelfwise.llm.secret_scan import mask_secrets
+from shelfwise.session import build_session
 from shelfwise.sources.scratch import scratch_scope
 from shelfwise.sources.store import Store
 
@@ -77,3 +82,11 @@ def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="where documents.parquet lies")
+    parser.add_argument("output_dir", help="where to save the result of every stage")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.data_dir, given.output_dir)

@@ -77,7 +77,8 @@ def match_spans(
     """
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - length(value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

@@ -93,7 +93,7 @@ def embedding_duplicates(
 
 
 def _link_points(points: DataFrame, coding: "_Coding") -> DataFrame:
-    """For each point and tile in which it has links, their number and the tile's ``root`` for it."""
+    """For each point and tile in which it has links, their number and its ``root`` there."""
 
     def screen(tile: pa.Table) -> pa.Table:
         left, right, doubtful = coding.doubtful_pairs(tile)
@@ -164,7 +164,8 @@ class _Coding:
             self._quantizers[n_dims] = Quantizer(n_dims, options.seed)
         shape = self._quantizers[n_dims].n_bits, band_bits
         if shape not in self._bands:
-            self._bands[shape] = Bands(*shape, options.min_cosine, options.miss_chance, options.seed)
+            recall = options.min_cosine, options.miss_chance
+            self._bands[shape] = Bands(*shape, *recall, options.seed)
         return self._quantizers[n_dims], self._bands[shape]
 
     def doubtful_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

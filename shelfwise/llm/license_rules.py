@@ -73,10 +73,10 @@ artistic-2 | artistic | copyright holder maintains some artistic control over th
 beerware | beer | you think this stuff is worth it you can buy (?:me|us) a beer in return
 blue-oak | everyone | gives everyone as much permission to work with this software as possible
 boost-1 | hereby | free of charge to any person or organization obtaining a copy of the software
-bsd | redistribution | redistribution and use in source and binary forms with or without modification
+bsd | redistribution | redistribution and use in source and binary forms with or without
 bsd-3-clause | endorse | neither the name of(?: [^ ]+){1,20} may be used to endorse or promote
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software
-bsd-3-clause-clear | patent | no express or implied licenses to any party s patent rights are granted
+bsd-3-clause-clear | patent | no express or implied licenses to any party s patent rights
 busl-1.1 | licensor | the licensor may make an additional use grant above permitting limited
 cc0 | waived | has waived all copyright and related or neighbou?ring rights
 cc0 | dedicated | has dedicated the work to the public domain by waiving all
@@ -86,10 +86,10 @@ epl | eclipse | the accompanying program is provided under the terms of this ecl
 eupl | eupl | as soon they will be approved by the european commission subsequent versions
 gfdl | invariant | with no invariant sections(?: with)? no front cover texts and(?: with)? no back
 gpl-2 | gnu | gnu general public <L> as published by(?: [^ ]+){4,5} version 2
-gpl-2 | gnu | gnu general public <L> is intended to guarantee your freedom to share and change free
+gpl-2 | gnu | gnu general public <L> is intended to guarantee your freedom to share and change
 gpl-3 | gnu | gnu general public <L> as published by(?: [^ ]+){4,5} version 3
 gpl-3 | copyleft | gnu general public <L> is a free copyleft <L> for software
-hpnd | fee | permission to use copy modify and distribute this software and its documentation for any
+hpnd | fee | permission to use copy modify and distribute this software and its documentation
 isc | fee | for any purpose with or without fee is hereby granted provided that the above copyright
 0bsd | fee | for any purpose with or without fee is hereby granted the software is provided as is
 json | evil | the software shall be used for good not evil

@@ -149,12 +149,14 @@ def _naming_styles(phrase: Column) -> list[Column]:
 def _steps(token: Column) -> Column:
     """Each character's state together with the one before it, as one number."""
     characters = F.array_remove(F.split(token, ""), "")
-    return let(
-        F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character)),
-        lambda states: F.transform(
-            states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _N_STATES + state
-        ),
-    )
+
+    def paired(states: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            return F.coalesce(F.get(states, at - 1), F.lit(0)) * _N_STATES + state
+
+        return F.transform(states, step)
+
+    return let(F.transform(characters, lambda each: F.instr(F.lit(ALPHABET), each)), paired)
 
 
 def _probabilities(counts: list[int]) -> list[float]:

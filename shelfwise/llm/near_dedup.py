@@ -64,7 +64,7 @@ class NearDuplicateOptions:
 
     @property
     def min_equal_registers(self) -> int:
-        """The agreement that a pair at the threshold falls short of only with the ``miss_chance``."""
+        """What a pair at the threshold falls short of only with the ``miss_chance``."""
         n, p = self.n_bands * self.band_registers, self.threshold
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return sum(chance <= self.miss_chance for chance in at_most)
@@ -212,7 +212,7 @@ class _Search:
         return materialize(filled.applyInArrow(verify, "doc_id long, other_id long"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles for all pairs but those inside the largest part, which may be most of the corpus."""
+        """Tiles for all pairs but those inside the largest part, which may be of any size."""
         load, limit = F.col("load"), self.options.block_bytes
         parts = members.groupBy("bucket", "part").agg(F.sum(load).alias("load"))
         n_settled = F.when(F.sum(load) > limit, F.ceil(F.max(load) / limit)).otherwise(0)

@@ -21,7 +21,7 @@ _MAX_ARRIVALS_PER_ROUND = 64
 
 @dataclass(frozen=True)
 class Shingles:
-    """The distinct shingles of several texts: sorted hashes, with weights that sum to 1 per text."""
+    """The distinct shingles of several texts: per text, sorted hashes whose weights sum to 1."""
 
     offsets: np.ndarray
     keys: np.ndarray

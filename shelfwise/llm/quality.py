@@ -64,7 +64,7 @@ def assess_quality(
 def filter_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
 ) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, stripped of boilerplate, with their own columns."""
+    """The rows that :func:`assess_quality` keeps, without boilerplate or added columns."""
     return _verdicts(docs, rules, host).where("kept").select("row.*")
 
 
