@@ -8,24 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import fold_accents, normalize_name, null_if_empty
+from shelfwise.functions.volumes import volume_numbers, without_volumes
 from shelfwise.operators.joins import skew_join
 from shelfwise.sources.scratch import materialize
 
 # Patterns over lower-case, accent-free text: remarks in brackets, unbracketed marks of a new
-# printing at the end of a title, volume numbers, what opens a subtitle, and additions to a name.
+# printing at the end of a title, what opens a subtitle, subtitles that name only a genre or format
+# (without their spaces), and additions to a name.
 REMARK = r"(?<=\S)\s*+(?:\([^()]*+\)|\[[^\[\]]*+\])"
 REISSUE_MARK = (
     r"[\s,:;-]++(?:reissued?|reprint(?:ed)?|unabridged|large print|"
     r"(?:\d+(?:st|nd|rd|th) )?(?:\d+(?:st|nd|rd|th)|new|revised|updated|illustrated|special|"
     r"deluxe|anniversary|paperback|hardcover) ed(?:ition|n?\.?))\s*+\z"
 )
-VOLUME = r"(?:\b(?:no|nr|vol|volume|book|part)\b\.?|#)\s*+0*(\d+)"
 SUBTITLE_START = r"[:;|]|\s[-–—]\s"
+GENERIC_SUBTITLE = (
+    r"\A(?:(?:an?|the|ein|una?)?(?:novel|novell?a|mystery|thriller|romance|memoir|biography|"
+    r"autobiography|roman|story|stories|tale|poems|essays)|large(?:type|print)|paperback|"
+    r"hardcover|unabridged|reissued?|reprint)\z"
+)
 NAME_ADDITION = r"\b(?:dr|prof|sir|jr|sr|phd|ii|iii)\b\.?"
 
 # Entries must agree in the first group of keys. In the second, a blank can stand for a value.
-_IDENTITY = ["main_title", "surname", "initial"]
-_DETAILS = ["forename", "subtitle", "volume"]
+_IDENTITY = ["main_title", "volumes", "surname", "initial"]
+_DETAILS = ["forename", "subtitles"]
 
 
 def exact_editions(books: DataFrame) -> DataFrame:
@@ -42,10 +48,11 @@ def exact_editions(books: DataFrame) -> DataFrame:
 def fuzzy_editions(books: DataFrame) -> DataFrame:
     """Every ISBN with its title, author, ``work_isbn`` and its work's number of editions.
 
-    Case, accents, punctuation, spacing, bracketed remarks and reissue marks are ignored. An entry
-    that lacks the forename, subtitle or volume number takes it from the entries with the same
-    main title, surname and initial if they all agree; so "J. Doe" joins "Jane Doe" but does not
-    link that name to "John Doe". An entry without a title or author is a work of its own.
+    Case, accents, punctuation, spacing, bracketed remarks, reissue marks and subtitles such as "A
+    Novel" are ignored. All the rest of the title must agree, as must its volume numbers, however
+    they are written. An entry that lacks the forename or any subtitle takes them from the entries
+    that are otherwise the same if those all agree; so "J. Doe" joins "Jane Doe" but does not link
+    that name to "John Doe". An entry without a title or author is a work of its own.
     """
     entries = materialize(_matching_keys(_one_entry_per_isbn(books)))
     agreed = entries.groupBy(*_IDENTITY).agg(
@@ -82,19 +89,20 @@ def _matching_keys(entries: DataFrame) -> DataFrame:
     author = F.regexp_replace(fold_accents(F.col("book_author")), NAME_ADDITION, " ")
     surname_last = F.regexp_replace(author, r"(?s)\A([^,]*+),(.*)\z", "$2 $1")
     bare_title = F.regexp_replace(F.regexp_replace(title, REMARK, ""), REISSUE_MARK, "")
-    segments = F.transform(F.split(bare_title, SUBTITLE_START), _letters_and_digits)
+    segments = F.split(without_volumes(bare_title), SUBTITLE_START)
     parts = entries.withColumn("title", fold_accents(F.col("book_title"))).withColumns(
         {
-            "segments": F.array_remove(segments, ""),
+            "segments": F.array_remove(F.transform(segments, _letters_and_digits), ""),
             "names": F.regexp_extract_all(surname_last, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0),
         }
     )
     first_name = F.when(F.size("names") > 1, F.get("names", 0))
+    subtitles = F.filter("segments", lambda words, at: (at > 0) & ~words.rlike(GENERIC_SUBTITLE))
     return parts.select(
         *entries.columns,
         F.get("segments", 0).alias("main_title"),
-        F.get("segments", 1).alias("subtitle"),
-        null_if_empty(F.regexp_extract(title, VOLUME, 1)).alias("volume"),
+        null_if_empty(F.array_join(subtitles, "")).alias("subtitles"),
+        F.array_join(volume_numbers(title), ".").alias("volumes"),
         F.try_element_at("names", F.lit(-1)).alias("surname"),
         F.coalesce(F.substring(first_name, 1, 1), F.lit("")).alias("initial"),
         F.when(F.length(first_name) > 1, first_name).alias("forename"),
