@@ -1,44 +1,13 @@
-"""The rated pairs as a graph of users and books: its dense core and its islands."""
+"""The rated pairs as a graph of users and books, and the islands that it falls into."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import MIN_SUPPORT, min_support_filter
-from shelfwise.operators.joins import counted_join, skew_join
-from shelfwise.operators.sides import BOOK, SIDES, USER, count_by, for_both_sides
+from shelfwise.operators.joins import skew_join
+from shelfwise.operators.sides import BOOK, SIDES, USER, for_both_sides
 from shelfwise.sources.scratch import materialize
 
 
-def k_core(pairs: DataFrame, k: int = MIN_SUPPORT) -> DataFrame:
-    """The largest subset of the pairs in which every user and book has at least ``k``.
-
-    One support filter removes the bulk. After that only the degree tables change: the ids that
-    fall short take one from each of their partners, users and books in turn, until none falls.
-    The pairs are scanned for each step but neither shuffled nor rewritten while few ids leave.
-    """
-    pairs = materialize(min_support_filter(materialize(pairs), k, k))
-    degrees = {side: materialize(count_by(pairs, side.key)) for side in SIDES}
-    n = F.col("n")
-    side, unchecked = USER, {USER, BOOK}
-    while unchecked:
-        unchecked.discard(side)
-        leaving = degrees[side].where(n < k)
-        if n_leaving := leaving.count():
-            other = side.other
-            lost = counted_join(pairs, leaving, n_leaving, side.key, "left_semi")
-            changes = degrees[other].union(count_by(lost, other.key).withColumn("n", -n))
-            # Ids that left earlier come out negative here, and ids at 0 have no partner to affect.
-            left = changes.groupBy(other.key).agg(F.sum(n).alias("n")).where(n > 0)
-            degrees[side], degrees[other] = degrees[side].where(n >= k), materialize(left)
-            unchecked.add(other)
-        side = side.other
-
-    core = pairs
-    for side in SIDES:
-        core = skew_join(core, degrees[side], side.key, "left_semi")
-    return core.select(*pairs.columns)
-
-
 def rating_components(pairs: DataFrame) -> DataFrame:
     """Every user and book with its component, named by its smallest user, and that one's size."""
     pairs = materialize(pairs.select("user_id", "isbn"))

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfwise.operators import graph, least_squares, spectrum
+from shelfwise.operators import cores, graph, least_squares, spectrum
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.sides import BOOK, SIDES, USER
 from shelfwise.plans import serving, structure
@@ -57,16 +57,21 @@ def test_five_core(spark, tables):
     assert rows_of(structure.ratings_five_core(spark, tables)) == peeled(pairs, 5)
 
 
-def test_a_long_cascade_of_removals_runs_to_its_end(spark):
-    square = [(user, isbn, 5) for user in (0, 100) for isbn in ("a", "b")]
-    tail = [(user + step, f"t{user}", 5) for user in range(12) for step in (0, 1)]
-    assert rows_of(graph.k_core(literal_table(spark, square + tail, RATINGS), 2)) == sorted(square)
+def test_a_long_cascade_of_removals_runs_to_its_end_in_small_steps(spark, monkeypatch):
+    deltas, add = [], cores._Deltas.add
+    monkeypatch.setattr(cores._Deltas, "add", lambda *call: (deltas.append(call[1]), add(*call)))
+    core = [(user, isbn, 5) for user in (0, *range(100, 200)) for isbn in ("a", "b")]
+    tail = [(user + step, f"t{user}", 5) for user in range(50) for step in (0, 1)]
+    assert rows_of(cores.k_core(literal_table(spark, core + tail, RATINGS), 2)) == sorted(core)
+    written = spark.read.parquet(*(file for delta in deltas for file in delta.inputFiles()))
+    assert len(deltas) == written.count() == len(tail) == 100
 
 
-def test_a_sparse_random_graph_peels_like_brute_force(spark):
+def test_a_sparse_random_graph_peels_like_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(cores, "_LISTED_NODES", 4)
     rng = random.Random(4)
     pairs = list({(rng.randrange(60), f"b{rng.randrange(60)}", 1) for _ in range(225)})
-    assert rows_of(graph.k_core(literal_table(spark, pairs, RATINGS), 3)) == peeled(pairs, 3)
+    assert rows_of(cores.k_core(literal_table(spark, pairs, RATINGS), 3)) == peeled(pairs, 3)
 
 
 def test_components(spark, tables):
