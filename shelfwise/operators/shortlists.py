@@ -1,110 +1,125 @@
 """Nearly best recommendations at a fraction of the cost of scoring every book for every user.
 
-Users whose vectors point the same way like the same books. They are grouped by direction, each
-group gets a shortlist of promising books, and users are scored exactly against their group's
-shortlist alone. How long a shortlist must be is measured on the exact lists of a fixed-size
-sample, so a model with little structure gets long shortlists rather than poor lists.
+Users whose vectors point the same way like the same books. All users are clustered by direction,
+each cluster ranks the books by their promise, and its users are scored exactly against the top of
+that ranking alone. The clusters grow in number with the square root of the users, and the
+shortlists in length with that of the books.
+
+Where the lower half of a shortlist still supplies many of the listed books, more would lie beyond
+it, so it is lengthened. A model with little structure thus gets long shortlists, not poor lists.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.draws import DEFAULT_SEED
+from shelfwise.functions.numeric import unit_vector
 from shelfwise.operators.arrays import to_lists, to_matrix
+from shelfwise.operators.book_blocks import BookBlocks, rough_clusters
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.recommend import LIST_LENGTH
-from shelfwise.operators.splits import sample_users
+from shelfwise.operators.sides import union_all
 from shelfwise.operators.top_scores import top_scores
 from shelfwise.sources.scratch import materialize
+from shelfwise.sources.tables import literal_table
 
-# A book's promise for a group is its mean score there plus this many standard deviations.
+# A book's promise for a cluster is its mean score there plus this many standard deviations.
 _OPTIMISM = 2.5
+_LENGTHENING = 4
 
 
 def approx_recommend(
     model: Factors,
     n: int = LIST_LENGTH,
-    recall: float = 0.97,
-    n_probes: int = 2_048,
-    n_groups: int = 16,
-    seed: int = DEFAULT_SEED,
+    max_lower_share: float = 0.08,
+    first_length: int | None = None,
 ) -> DataFrame:
-    """``n`` books for every user of one model, of which about ``recall`` are among the true best.
+    """``n`` books with exact scores for every user of one model.
 
-    Scores are exact. Only ``n_probes`` user vectors and the vectors of their lists are collected.
+    ``max_lower_share`` is the share of a cluster's lists that may come from the lower half of its
+    shortlist. The share of the true best books that is missed is usually well below it.
     """
-    users, books = shortlist(model, n, recall, n_probes, n_groups, seed)
-    return top_scores(users, books, "user_id", n, group="taste").drop("taste")
-
-
-def shortlist(
-    model: Factors, n: int, recall: float, n_probes: int, n_groups: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The users with their ``taste`` group, and each book once per group that shortlists it."""
-    probes = materialize(sample_users(model.users, n_probes, seed))
-    best = top_scores(probes, model.books, "draw", n).join(model.books, ["model_name", "isbn"])
-    best = best.select("draw", "features").toArrow().sort_by("draw")
-    if best.num_rows == 0:
-        return model.users.withColumn("taste", F.lit(0)), model.books.withColumn("taste", F.lit(0))
-
-    probes = to_matrix(probes.select("draw", "features").toArrow().sort_by("draw")["features"])
-    tastes = _Tastes.fit(probes, n_groups)
-    best = to_matrix(best["features"])
-    promises = tastes.promise(best).reshape(len(probes), -1, len(tastes.centres))
-    bars = np.full(len(tastes.centres), -np.inf)
-    groups = tastes.group_of(probes)
-    for group in np.unique(groups):
-        needed = promises[groups == group, :, group]
-        # The second bound admits one probe's whole list, so no shortlist is too short.
-        bar = min(np.quantile(needed, 1 - recall, method="lower"), needed.min(axis=1).max())
-        bars[group] = bar - 1e-6 * np.abs(needed).max()
-
-    @F.arrow_udf("int")
-    def group_of(features: pa.Array) -> pa.Array:
-        return pa.array(tastes.group_of(to_matrix(features)), pa.int32())
-
-    @F.arrow_udf("array<boolean>")
-    def is_listed(features: pa.Array) -> pa.Array:
-        return to_lists(tastes.promise(to_matrix(features)) >= bars)
-
-    books = model.books.select("*", F.posexplode(is_listed("features")).alias("taste", "listed"))
-    users = model.users.withColumn("taste", group_of("features"))
-    return materialize(users), materialize(books.where("listed").drop("listed"))
-
-
-@dataclass(frozen=True)
-class _Tastes:
-    """The mean direction of each group of users, and the covariance of directions within groups."""
-
-    centres: np.ndarray
-    spread: np.ndarray
-
-    @classmethod
-    def fit(cls, users: np.ndarray, n_groups: int, iterations: int = 10) -> "_Tastes":
-        directions = _directions(users)
-        centres = directions[:n_groups]
-        for _ in range(iterations):
-            groups = _nearest(directions, centres)
-            centres = np.stack([directions[groups == each].mean(0) for each in np.unique(groups)])
-        offsets = directions - centres[_nearest(directions, centres)]
-        return cls(centres, offsets.T @ offsets / len(offsets))
-
-    def group_of(self, users: np.ndarray) -> np.ndarray:
-        return _nearest(_directions(users), self.centres)
-
-    def promise(self, books: np.ndarray) -> np.ndarray:
-        variance = np.maximum((books @ self.spread * books).sum(axis=1, keepdims=True), 0)
-        return books @ self.centres.T + _OPTIMISM * np.sqrt(variance)
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(2 * points @ centres.T - (centres**2).sum(axis=1), axis=1)
+    n_users = model.users.count()
+    mean = Summarizer.mean(array_to_vector("features"))
+    catalogue = model.books.groupBy("model_name").agg(F.count("*"), mean).first()
+    if not n_users or not catalogue:
+        return top_scores(model.users, model.books, "user_id", n).drop("model_name")
+    _, n_books, mean_book = catalogue
+
+    directed = F.exists("features", lambda weight: weight != 0)
+    direction = F.when(directed, unit_vector("features")).otherwise(F.col("features"))
+    users = model.users.withColumn("direction", direction)
+    users = rough_clusters(users, "direction", math.isqrt(n_users) // 8)
+    users = materialize(users.select("cluster", "user_id", "features"))
+    centres, spread = _tastes(users)
+    books = BookBlocks.of(_with_deviation(model.books, mean_book.toArray(), spread), "all")
+
+    finished, length = [], max(2 * n, first_length or 8 * math.isqrt(n_books))
+    while centres:
+        shortlists = _shortlists(centres, books, length).join(model.books, "isbn")
+        shortlists = materialize(shortlists.select("cluster", "place", "isbn", "features"))
+        open_users = users.where(F.col("cluster").isin(list(centres)))
+        lists = materialize(top_scores(open_users, shortlists, "user_id", n, group="cluster"))
+        shares = _lower_shares(lists, shortlists, length) if length < n_books else {}
+        centres = {each: centres[each] for each in shares if shares[each] > max_lower_share}
+        finished.append(lists.where(~F.col("cluster").isin(list(centres))))
+        length *= _LENGTHENING
+    return union_all(finished).drop("cluster")
+
+
+def _tastes(users: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """Each cluster's mean direction, and the covariance of the directions within clusters."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, clusters = to_matrix(batch["features"]), batch["cluster"].to_numpy()
+            directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-300)
+            present, members, counts = np.unique(clusters, return_inverse=True, return_counts=True)
+            sums = np.zeros((len(present), vectors.shape[1]))
+            np.add.at(sums, members, directions)
+            squares = (directions.T @ directions).ravel()
+            keys = pa.array([*present, None], pa.int32())
+            yield pa.record_batch({"cluster": keys, "n": [*counts, 0], "sums": [*sums, squares]})
+
+    # The row without a cluster holds the sum of the outer products of all directions.
+    parts = users.mapInArrow(partial_sums, "cluster int, n long, sums array<double>")
+    totals = parts.groupBy("cluster").agg(
+        F.sum("n"), vector_to_array(Summarizer.sum(array_to_vector("sums")))
+    )
+    totals = {cluster: (size, np.array(sums)) for cluster, size, sums in totals.collect()}
+    _, squares = totals.pop(None)
+    between = sum(np.outer(sums, sums) / size for size, sums in totals.values())
+    spread = (squares.reshape(between.shape) - between) / sum(size for size, _ in totals.values())
+    return {cluster: sums / size for cluster, (size, sums) in totals.items()}, spread
+
+
+def _with_deviation(books: DataFrame, mean_book: np.ndarray, spread: np.ndarray) -> DataFrame:
+    """Extend each vector by how much its lead over the mean book varies within a cluster."""
+
+    @F.arrow_udf("array<double>")
+    def extended(features: pa.Array) -> pa.Array:
+        vectors = to_matrix(features)
+        variances = ((vectors - mean_book) @ spread * (vectors - mean_book)).sum(axis=1)
+        return to_lists(np.column_stack([vectors, np.sqrt(variances.clip(0))]))
+
+    return books.select(F.lit(0).alias("all"), "isbn", extended("features").alias("features"))
+
+
+def _shortlists(centres: dict[int, np.ndarray], books: BookBlocks, length: int) -> DataFrame:
+    """Each cluster's most promising books. With the deviation appended, promise is a product."""
+    rows = [(0, cluster, [*centre, _OPTIMISM]) for cluster, centre in centres.items()]
+    schema = "all int, cluster int, features array<double>"
+    queries = literal_table(books.blocks.sparkSession, rows, schema)
+    return top_scores(queries, books, "cluster", length, group="all")
+
+
+def _lower_shares(lists: DataFrame, shortlists: DataFrame, length: int) -> dict[int, float]:
+    uses = lists.groupBy("cluster", "isbn").count().join(shortlists, ["cluster", "isbn"])
+    lower = F.when(F.col("place") > length // 2, F.col("count")).otherwise(0)
+    return dict(uses.groupBy("cluster").agg(F.sum(lower) / F.sum("count")).collect())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.operators.book_blocks import BookBlocks
 from shelfwise.operators.events import drop_redeliveries
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.recommend import answer_requests
@@ -20,12 +21,13 @@ def start(
     requests: DataFrame, factors: Factors, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append a response for every request id that the stream has not seen before."""
+    books = BookBlocks.of(factors.books).materialized()
 
     def apply(new_requests: DataFrame, version: Version) -> None:
-        version.write(RESPONSES.name, answer_requests(new_requests, factors))
+        RESPONSES.write(version, answer_requests(new_requests, factors.users, books))
 
     unseen = drop_redeliveries(requests.select("request_id", "user_id", "model_name"), "request_id")
-    return maintain(unseen, Changelog(store, [RESPONSES], compact_after=None), apply, every)
+    return maintain(unseen, Changelog(store, [RESPONSES]), apply, every)
 
 
 def read(store: Store) -> DataFrame:

@@ -6,12 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.operators import shortlists
+from shelfwise.operators.book_blocks import Outlines
 from shelfwise.operators.factors import Factors
-from shelfwise.operators.overlap import overlapping_pairs
+from shelfwise.operators.overlap import overlapping_pairs, tile_rows
 from shelfwise.operators.recommend import most_popular_unseen
 from shelfwise.operators.shelves import similar_shelves
-from shelfwise.operators.shortlists import approx_recommend, shortlist
+from shelfwise.operators.shortlists import approx_recommend
 from shelfwise.operators.top_scores import TileSize, top_scores
 from shelfwise.plans import neighborhoods, neighborhoods_sql, serving
 from shelfwise.plans.inputs_sql import SCORES
@@ -67,6 +70,43 @@ def test_top_scores_equal_brute_force(spark, tile, whole_numbers):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("as_cosines", [False, True])
+def test_blocks_that_cannot_win_are_skipped(spark, monkeypatch, as_cosines):
+    rng = np.random.default_rng(2)
+    genres = rng.normal(size=(16, 50))
+    users, books = (genres[np.arange(n) % 16] + rng.normal(0, 0.2, (n, 50)) for n in (2_000, 3_000))
+    if as_cosines:
+        users, books = (side / np.linalg.norm(side, axis=1)[:, None] for side in (users, books))
+    rounds, visits = [], Outlines.visits
+
+    def watched(outlines, queries, counts_only=False):
+        rounds.append(visits(outlines, queries, counts_only))
+        return rounds[-1]
+
+    def table(vectors, key):
+        rows = [(f"{number:04d}", "m", vector) for number, vector in enumerate(vectors)]
+        schema = f"{key} string, model_name string, features array<double>"
+        return literal_table(spark, rows, schema)
+
+    monkeypatch.setattr(Outlines, "visits", watched)
+    sides = table(users, "user"), table(books, "isbn")
+    found = top_scores(*sides, "user", 5, rounded=as_cosines, tile=TileSize(books=64))
+    best = np.argsort(-users @ books.T, axis=1)[:, :5]
+    assert [int(isbn) for *_, isbn, _ in rows_of(found)] == best.ravel().tolist()
+    n_visits, n_rows = rounds[-1].agg(F.sum("n"), F.count("*")).first()
+    assert n_rows < n_visits / 3 and n_visits < len(users) * len(books) / 64 / 4
+
+
+def test_shuffled_rows_follow_the_co_ratings_however_many_blocks_there_are(spark):
+    entries = spark.range(4_000).selectExpr("id AS entity", "id div 4 AS feature")
+    co_ratings = 1_000 * 4 * 3
+    few, many, more = (
+        tile_rows(entries.withColumn("block", F.pmod(F.xxhash64("entity"), F.lit(n)))).count()
+        for n in (2, 1_000, 100_000)
+    )
+    assert few < 4_000 and 0.99 * co_ratings < many <= more <= co_ratings
+
+
 @pytest.mark.parametrize(("min_common", "entries_per_block"), [(1, 10**6), (3, 10**6), (5, 40)])
 def test_overlapping_pairs_equal_brute_force(spark, min_common, entries_per_block):
     rng = random.Random(2)
@@ -129,11 +169,12 @@ def test_approximate_lists_are_nearly_the_best(spark, tables):
     assert share_of_hits(serving.approx_recommend_all_users(spark, tables), tables) >= 0.9
 
 
-def test_shortlists_are_short_and_serve_users_outside_the_sample(spark, medium_tables):
+def test_shortlists_that_are_too_short_are_lengthened(spark, medium_tables, monkeypatch):
+    lengths, make = [], shortlists._shortlists
+    monkeypatch.setattr(shortlists, "_shortlists", lambda *a: lengths.append(a[-1]) or make(*a))
     model = Factors.read(spark, medium_tables).only("ubcf")
-    assert share_of_hits(approx_recommend(model, n_probes=200, n_groups=4), medium_tables) >= 0.9
-    _, listed = shortlist(model, n=10, recall=0.97, n_probes=200, n_groups=4, seed=42)
-    assert listed.count() / 4 < model.books.count() / 2
+    assert share_of_hits(approx_recommend(model, first_length=20), medium_tables) >= 0.9
+    assert lengths[:2] == [20, 80] and lengths[-1] < model.books.count()
 
 
 def test_similar_shelves_are_exact_and_nearly_complete(spark, tables):
