@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_day
 from shelfwise.operators.sides import PAIR, SIDES, Side, activity_counts, count_by, for_both_sides
+from shelfwise.session import steady_parallelism
 from shelfwise.sources.tables import literal_table
 
 PERMILLES = (250, 500, 750, 900, 990, 999)
@@ -67,9 +68,9 @@ def heavy_hitters(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:
     second scan counts only those, so the long tail of ids is never shuffled.
     """
     n_total, types = ratings.count(), dict(ratings.dtypes)
-    # One task merges the summaries, so there is one per core rather than one per input split.
-    per_core = ratings.coalesce(ratings.sparkSession.sparkContext.defaultParallelism)
-    suspects = dict(zip(PAIR, per_core.freqItems(PAIR, min_share / 2).first()))
+    # One task merges the summaries, so there are fewer of them than input splits.
+    gathered = ratings.coalesce(steady_parallelism(ratings.sparkSession))
+    suspects = dict(zip(PAIR, gathered.freqItems(PAIR, min_share / 2).first()))
 
     def counted(side: Side) -> DataFrame:
         ids = [each for each in suspects[side.key] if each is not None]

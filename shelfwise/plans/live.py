@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators.factors import Factors
 from shelfwise.plans.inputs import rated_pairs
 from shelfwise.sources.store import Store
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, read_tables
 from shelfwise.streaming import (
     book_averages,
     daily_top,
     followups,
     histograms,
     ingest,
+    live_lists,
     model_error,
     serving,
     support,
@@ -95,3 +96,13 @@ def stream_request_followups(
     requests, store = read_feed(spark, data_dir, "rec_requests"), Store(spark, output_dir)
     wait_for(followups.start(requests, read_feed(spark, data_dir, "rating_events"), store, every))
     return followups.read(store)
+
+
+def stream_live_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each active user's ten recommendations current without retraining the low-rank model."""
+    events, store = read_feed(spark, data_dir, "rating_events"), Store(spark, output_dir)
+    history, books = read_tables(spark, data_dir, "book_ratings", "book_factors")
+    wait_for(live_lists.start(events, history, books, store, every))
+    return live_lists.read(store)

@@ -66,3 +66,13 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def steady_parallelism(spark: SparkSession) -> int:
+    """How many partitions to use where each has a fixed cost.
+
+    A single machine gets one per core. A cluster may grow, so it gets its shuffle partitions.
+    """
+    n_partitions, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    on_one_machine = context.master.partition("[")[0] == "local"
+    return min(n_partitions, context.defaultParallelism) if on_one_machine else n_partitions

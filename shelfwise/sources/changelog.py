@@ -1,16 +1,21 @@
 """Tables that are kept current by writing only the rows that changed."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import utc_day
+from shelfwise.operators.joins import skew_join
+from shelfwise.sources.folders import Folder
 from shelfwise.sources.store import Store, Version
 from shelfwise.sources.tables import literal_table
 
-SNAPSHOT = "snapshot"
+_MERGED = re.compile(r"merged-level(?P<level>\d+)-from(?P<first>\d+)")
+_VERSION_IN_PATH = r"/v(\d+)/[^/]+/(?:day=[^/]+/)?[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -18,80 +23,139 @@ class LoggedTable:
     """A table of a changelog.
 
     Among the rows of one ``key``, the one that is greatest in the ``precedence`` columns stands,
-    or the one written last if there are none. A table without a key keeps every row.
+    or the one written last if there are none. A table without a key keeps every row. One that is
+    ``dated_by`` a timestamp, which must not change for a key, has a folder for each UTC day.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    dated_by: str | None = None
+
+    def write(self, version: Version, rows: DataFrame) -> None:
+        """Write a version's rows of this table."""
+        if self.dated_by:
+            dated = rows.withColumn("day", F.unix_date(utc_day(self.dated_by)))
+            writer = dated.hint("rebalance", "day").write.partitionBy("day")
+        else:
+            writer = rows.write
+        writer.parquet(version.path(self.name))
 
 
 class Changelog:
     """Upserts over a :class:`Store`: each version holds one batch of changes to all its tables.
 
-    A batch writes at most one row per key. Reading resolves the versions since the last snapshot;
-    after ``compact_after`` of them a new snapshot is written, which keeps the cost of a read close
-    to the size of the table.
+    Every ``merge_every`` batches are merged into one version, as many of those into one again, and
+    so on. Both the versions that a read opens and the copies of a row grow only with the logarithm
+    of the number of batches.
     """
 
-    def __init__(
-        self, store: Store, tables: Sequence[LoggedTable], compact_after: int | None = 32
-    ) -> None:
+    def __init__(self, store: Store, tables: Sequence[LoggedTable], merge_every: int = 16) -> None:
         self.store = store
         self.tables = tables
-        self.compact_after = compact_after
+        self.merge_every = merge_every
+        # The only writer knows the folder as long as its last commit succeeded, and lists nothing.
+        self._own_commit: Version | None = None
+        self._live: list[Version] = []
+        self._labels: set[str] = set()
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label has been committed."""
-        return any(version.label == label for version in self.store.versions())
+        self._refresh()
+        return label in self._labels
 
     @contextmanager
     def batch(self, label: str) -> Iterator[Version]:
         """Open a version into which the changed rows of every table must be written."""
-        with self.store.new_version(label) as version:
+        with self._new_version(label) as version:
             yield version
-        if self.compact_after and len(self._since_snapshot()) > self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the standing rows as a snapshot, after which no earlier version is read."""
-        with self.store.new_version(SNAPSHOT) as version:
-            version.write_all({table.name: self.read(table) for table in self.tables})
+        while len(newest := self._live[-self.merge_every :]) == self.merge_every:
+            if _level(newest[0]) != _level(newest[-1]):
+                break
+            label = f"merged-level{_level(newest[0]) + 1}-from{newest[0].number}"
+            with self._new_version(label) as merged:
+                for table in self.tables:
+                    table.write(merged, self._standing(table, newest))
+
+    def superseded(self) -> list[str]:
+        """The folders of the versions that have been merged, which a retention job may remove."""
+        self._refresh()
+        replaced = (version for version in self.store.versions() if version not in self._live)
+        return [f"{version.root}/{version.name}" for version in replaced]
+
+    def read(
+        self, table: LoggedTable, only: DataFrame | None = None, days: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The standing rows, perhaps ``only`` those with the key of a row in another table.
+
+        With ``days``, counted from 1970, no other day's files of a dated table are opened.
+        """
+        self._refresh()
+        return self._standing(table, self._live, only, days)
 
-    def read(self, table: LoggedTable, only: DataFrame | None = None) -> DataFrame:
-        """The standing rows, or just those that match a row of ``only`` in its key columns.
+    def added_to(self, table: LoggedTable, amounts: DataFrame) -> DataFrame:
+        """The changed rows of a short table of sums, once ``amounts`` are added to it by key."""
+        stored = self.read(table, only=amounts)
+        sums = (
+            F.sum(name).cast(data_type).alias(name)
+            for name, data_type in stored.dtypes
+            if name not in table.key
+        )
+        return stored.unionByName(amounts.select(*stored.columns)).groupBy(*table.key).agg(*sums)
 
-        The match comes before the versions are resolved, so the other rows are not shuffled.
-        """
-        paths = [version.path(table.name) for version in self._since_snapshot()]
+    def _standing(
+        self,
+        table: LoggedTable,
+        versions: Sequence[Version],
+        only: DataFrame | None = None,
+        days: Iterable[int] | None = None,
+    ) -> DataFrame:
+        spark, paths = self.store.spark, [version.path(table.name) for version in versions]
+        if table.dated_by:
+            wanted = re.compile(f"day=({'.+' if days is None else '|'.join(map(str, days))})")
+            listed = ((path, name) for path in paths for name in Folder(spark, path).names())
+            paths = [f"{path}/{name}" for path, name in listed if wanted.fullmatch(name)]
         if not paths:
-            return literal_table(self.store.spark, [], table.schema)
-        rows = self.store.spark.read.schema(table.schema).parquet(*paths)
+            return literal_table(spark, [], table.schema)
+        rows = spark.read.schema(table.schema).parquet(*paths)
         if not table.key:
             return rows
 
         columns = rows.columns
-        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+/[^/]+$", 1).cast("long")
+        version = F.regexp_extract("_metadata.file_path", _VERSION_IN_PATH, 1).cast("long")
         rows = rows.withColumn("order", F.struct(*table.precedence or [version]))
         if only is not None:
-            matched = [column for column in table.key if column in only.columns]
-            rows = rows.join(only.select(*matched).distinct(), matched, "left_semi")
+            rows = skew_join(rows, only.select(*table.key).distinct(), table.key, "left_semi")
         values = F.struct(*(column for column in columns if column not in table.key))
         standing = rows.groupBy(*table.key).agg(F.max_by(values, "order").alias("values"))
         return standing.select(*table.key, "values.*").select(*columns)
 
-    def added_to(self, table: LoggedTable, amounts: DataFrame) -> DataFrame:
-        """The changed rows of a table of sums, once ``amounts`` are added to it by key."""
-        stored = self.read(table, only=amounts)
-        sums = (
-            F.sum(name).cast(data_type).alias(name)
-            for name, data_type in stored.dtypes
-            if name not in table.key
-        )
-        return stored.unionByName(amounts.select(*stored.columns)).groupBy(*table.key).agg(*sums)
-
-    def _since_snapshot(self) -> list[Version]:
-        versions = self.store.versions()
-        snapshots = [place for place, version in enumerate(versions) if version.label == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+    @contextmanager
+    def _new_version(self, label: str) -> Iterator[Version]:
+        self._refresh()
+        try:
+            with self.store.new_version(label, after=self._own_commit) as version:
+                yield version
+        except BaseException:
+            self._own_commit = None
+            raise
+        self._take_in(version)
+        self._own_commit = version
+
+    def _refresh(self) -> None:
+        if self._own_commit is None:
+            self._live, self._labels = [], set()
+            for version in self.store.versions():
+                self._take_in(version)
+
+    def _take_in(self, version: Version) -> None:
+        merged = _MERGED.fullmatch(version.label)
+        first_replaced = int(merged["first"]) if merged else version.number
+        self._live = [*(each for each in self._live if each.number < first_replaced), version]
+        self._labels.add(version.label)
+
+
+def _level(version: Version) -> int:
+    merged = _MERGED.fullmatch(version.label)
+    return int(merged["level"]) if merged else 0

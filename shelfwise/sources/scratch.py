@@ -40,12 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table is read by column, takes pushed-down filters, and tells the
     planner its true size, which an estimate carried through a loop of joins soon overshoots.
+    The table lasts until the enclosing :func:`scratch_scope` or else the application ends.
     """
     spark = rows.sparkSession
     table = _ScratchTable(spark)
     # Most columns here are ids or measurements, for which dictionaries cost more than they save.
     rows.write.option("parquet.enable.dictionary", False).parquet(table.location)
-    _made_in_scope.get([]).append(table)
+    if (scope := _made_in_scope.get(None)) is None:
+        table.discard_at_exit()
+    else:
+        scope.append(table)
     return spark.read.schema(rows.schema).parquet(table.location)
 
 
@@ -71,3 +75,6 @@ class _ScratchTable(Folder):
 
     def discard(self) -> None:
         self._file_system.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)

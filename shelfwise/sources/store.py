@@ -55,7 +55,7 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """Read a table, failing if the version lacks it."""
-        if not Folder(self.spark, self.path(table)).exists():
+        if all(name[0] in "._" for name in Folder(self.spark, self.path(table)).names()):
             raise FileNotFoundError(f"There is no saved table at {self.path(table)}")
         return self.spark.read.parquet(self.path(table))
 
@@ -86,11 +86,13 @@ class Store:
         return versions[-1]
 
     @contextmanager
-    def new_version(self, label: str = "run") -> Iterator[Version]:
-        """Open a version that becomes visible only if the block ends without an error."""
-        begun = filter(None, map(_VERSION_FOLDER.fullmatch, Folder(self.spark, self.path).names()))
-        taken = [int(folder[1]) for folder in begun] + [each.number for each in self.versions()]
-        version = Version(self.spark, self.path, max(taken, default=0) + 1, label)
+    def new_version(self, label: str = "run", after: Version | None = None) -> Iterator[Version]:
+        """Open a version that becomes visible only if the block ends without an error.
+
+        A writer that has just committed a version passes it as ``after``, to spare a listing.
+        """
+        number = (after.number if after else self._last_number()) + 1
+        version = Version(self.spark, self.path, number, label)
         yield version
         self._commits.add_marker(f"{version.name}-{label}")
 
@@ -107,3 +109,8 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """Read a table of the current version."""
         return self.latest().read(table)
+
+    def _last_number(self) -> int:
+        begun = filter(None, map(_VERSION_FOLDER.fullmatch, Folder(self.spark, self.path).names()))
+        taken = [int(folder[1]) for folder in begun] + [each.number for each in self.versions()]
+        return max(taken, default=0)

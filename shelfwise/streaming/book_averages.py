@@ -1,47 +1,59 @@
 """Each book's current rating count and mean, while ratings are added, changed and withdrawn."""
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.events import rating_changes, standing_changes
-from shelfwise.operators.ratings_table import RATINGS
-from shelfwise.operators.sides import union_all
+from shelfwise.operators.events import rating_changes
+from shelfwise.operators.sides import PAIR
 from shelfwise.sources.changelog import Changelog, LoggedTable
-from shelfwise.sources.store import Store, Version
-from shelfwise.streaming.running import maintain
+from shelfwise.sources.store import Store
+from shelfwise.streaming.running import ARRIVALS, maintain
+from shelfwise.streaming.state import BEFORE_THE_FEED, LATEST_FIRST, fold_by_key, leading_rows
 
 BOOK_TOTALS = LoggedTable(
-    "book_totals", "isbn string, n_ratings bigint, total decimal(38,0)", key=("isbn",)
+    ARRIVALS, "isbn string, n_ratings bigint, total decimal(38,0)", key=("isbn",)
 )
-TABLES = (RATINGS, BOOK_TOTALS)
 
 
 def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """For the pairs that a batch touches, take their old rating out and put the new one in.
+    """Keep each pair's standing change in the stream's state, and sum the differences by book.
 
     A redelivered or outdated event leaves its pair as it stood, so no event ids are remembered.
     """
-    log = Changelog(store, TABLES)
-
-    def apply(changes: DataFrame, version: Version) -> None:
-        before = version.write("replaced", log.read(RATINGS, only=changes))
-        after = version.write(RATINGS.name, standing_changes(union_all([before, changes])))
-        differences = union_all([_contributions(after, 1), _contributions(before, -1)])
-        version.write(BOOK_TOTALS.name, log.added_to(BOOK_TOTALS, differences))
-
-    return maintain(rating_changes(events), log, apply, every)
+    changes = rating_changes(events).select(
+        *PAIR,
+        F.unix_micros("rated_at").alias("at"),
+        "event_id",
+        F.greatest("book_rating", F.lit(0)).alias("rating"),
+    )
+    differences = fold_by_key(
+        changes,
+        PAIR,
+        partial(leading_rows, key=PAIR, order=LATEST_FIRST),
+        _replace_rating,
+        state_schema="at bigint, event_id bigint, rating bigint",
+        output_schema="n_ratings bigint, total bigint",
+    )
+    totals = differences.groupBy("isbn").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum(F.col("total").cast("decimal(28,0)")).alias("total"),
+    )
+    return maintain(totals, Changelog(store, [BOOK_TOTALS]), None, every, output_mode="update")
 
 
 def read(store: Store) -> DataFrame:
     """``isbn``, ``n_ratings`` and ``mean_rating`` of the books that have ratings now."""
-    totals = Changelog(store, TABLES).read(BOOK_TOTALS).where(F.col("n_ratings") > 0)
+    totals = Changelog(store, [BOOK_TOTALS]).read(BOOK_TOTALS).where(F.col("n_ratings") > 0)
     mean = F.col("total").cast("double") / F.col("n_ratings")
     return totals.select("isbn", "n_ratings", mean.alias("mean_rating"))
 
 
-def _contributions(ratings: DataFrame, sign: int) -> DataFrame:
-    rating = F.col("book_rating")
-    return ratings.where(rating > 0).select(
-        "isbn", F.lit(sign).alias("n_ratings"), (rating * sign).alias("total")
-    )
+def _replace_rating(standing: tuple | None, changes: Iterator[tuple]) -> tuple[tuple, tuple | None]:
+    standing = standing or (BEFORE_THE_FEED, 0, 0)
+    latest = max(standing, *changes)
+    old, new = standing[-1], latest[-1]
+    return latest, ((new > 0) - (old > 0), new - old) if new != old else None

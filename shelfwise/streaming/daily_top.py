@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.dates import utc_day
 from shelfwise.operators.catalog import with_titles
 from shelfwise.operators.events import new_ratings
+from shelfwise.operators.joins import counted_join
 from shelfwise.operators.profile import TOP_N
 from shelfwise.operators.ranking import top_k
 from shelfwise.sources.changelog import Changelog, LoggedTable
+from shelfwise.sources.scratch import materialize
 from shelfwise.sources.store import Store, Version
 from shelfwise.streaming.running import maintain
 
@@ -26,6 +28,7 @@ def start(
     """Count per day and book in the stream's state, and rewrite the lists of the days touched.
 
     Counts only rise, so a day's new list is found among its old list and the books that changed.
+    Only the leaders' rows of the catalogue get past its scan.
     """
     log = Changelog(store, [LISTS])
     ratings = new_ratings(events.dropna(subset="rated_at"), "rated_at")
@@ -37,8 +40,9 @@ def start(
         listed = log.read(LISTS).join(changed.select("rated_day").distinct(), "rated_day")
         unchanged = listed.join(changed, ["rated_day", "isbn"], "left_anti")
         contenders = changed.unionByName(unchanged.select(*changed.columns))
-        leaders = top_k(contenders, ["rated_day"], [F.desc("n_ratings"), "isbn"], n)
-        version.write(LISTS.name, with_titles(leaders, books))
+        leaders = materialize(top_k(contenders, ["rated_day"], [F.desc("n_ratings"), "isbn"], n))
+        entries = counted_join(books, leaders.select("isbn"), leaders.count(), "isbn", "left_semi")
+        LISTS.write(version, with_titles(leaders, entries))
 
     return maintain(counts, log, apply, every, output_mode="update")
 

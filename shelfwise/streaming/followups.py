@@ -17,13 +17,16 @@ from shelfwise.streaming.running import maintain
 _REQUEST = ["request_id", "user_id", "model_name", "requested_at"]
 _RATING = ["event_id", "user_id", "rated_at", "rating"]
 RATINGS = LoggedTable(
-    "ratings", "event_id bigint, user_id bigint, rated_at timestamp, rating bigint"
+    "ratings",
+    "event_id bigint, user_id bigint, rated_at timestamp, rating bigint",
+    dated_by="rated_at",
 )
 FOLLOWUPS = LoggedTable(
     "followups",
     "request_id bigint, user_id bigint, model_name string, requested_at timestamp, "
     "n_ratings bigint, mean_rating double, first_rated_at timestamp",
-    key=("user_id", "request_id"),
+    key=("request_id",),
+    dated_by="requested_at",
 )
 TABLES = (RATINGS, FOLLOWUPS)
 
@@ -34,21 +37,21 @@ def start(
     """Measure new requests, and measure again the earlier ones that a new rating may follow.
 
     A stream-stream outer join would need a watermark, which drops late rows and holds back the
-    last requests. Here both feeds are stored, so it does not matter which one runs ahead.
+    last requests. Here both feeds are stored by day, so it does not matter which one runs ahead,
+    and a batch opens only the days next to its own rows.
     """
     log = Changelog(store, TABLES)
     asked = requests.dropna(subset=["user_id", "requested_at"]).select(*_REQUEST)
     rated = explicit_events(events).dropna(subset=[*PAIR, "rated_at"]).select(*_RATING)
 
     def apply(arrivals: DataFrame, version: Version) -> None:
-        new = version.write(RATINGS.name, arrivals.dropna(subset="event_id").select(*_RATING))
-        earlier = log.read(FOLLOWUPS, only=new)
-        reopened = _near(earlier, "requested_at", new, "rated_at", other_day=-1)
+        new = arrivals.dropna(subset="event_id").select(*_RATING)
+        RATINGS.write(version, new)
+        reopened = _stored_on(log, FOLLOWUPS, _user_days(new, "rated_at", other_day=-1))
         due = union_all([arrivals.dropna(subset="request_id"), reopened]).select(*_REQUEST)
         due = materialize(due)
-        ratings = union_all([log.read(RATINGS), new])
-        nearby = materialize(_near(ratings, "rated_at", due, "requested_at", other_day=1))
-        version.write(FOLLOWUPS.name, request_followups(due, nearby))
+        earlier = _stored_on(log, RATINGS, _user_days(due, "requested_at", other_day=1))
+        FOLLOWUPS.write(version, request_followups(due, materialize(union_all([earlier, new]))))
 
     both = union_all([drop_redeliveries(asked, "request_id"), drop_redeliveries(rated)])
     return maintain(both, log, apply, every)
@@ -59,11 +62,13 @@ def read(store: Store) -> DataFrame:
     return Changelog(store, TABLES).read(FOLLOWUPS).drop("requested_at")
 
 
-def _near(
-    rows: DataFrame, time: str, anchors: DataFrame, anchor_time: str, other_day: int
-) -> DataFrame:
-    """The rows of an anchor's user on the anchor's day, or ``other_day`` days from it."""
-    day = utc_day(anchor_time)
-    days = anchors.select("user_id", F.explode(F.array(day, day + other_day)).alias("day"))
-    dated = rows.withColumn("day", utc_day(time))
-    return skew_join(dated, days.distinct(), ["user_id", "day"], "left_semi").drop("day")
+def _user_days(rows: DataFrame, time: str, other_day: int) -> DataFrame:
+    """Each row's user with the number of its day, and of the day ``other_day`` days from it."""
+    day = F.unix_date(utc_day(time))
+    return rows.select("user_id", F.explode(F.array(day, day + other_day)).alias("day")).distinct()
+
+
+def _stored_on(log: Changelog, table: LoggedTable, user_days: DataFrame) -> DataFrame:
+    days = [day for (day,) in user_days.select("day").distinct().collect()]
+    stored = log.read(table, days=days).withColumn("day", F.unix_date(utc_day(table.dated_by)))
+    return skew_join(stored, user_days, ["user_id", "day"], "left_semi").drop("day")

@@ -5,29 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.events import new_ratings
-from shelfwise.operators.sides import once_per_side, union_all
+from shelfwise.operators.sides import once_per_side
 from shelfwise.sources.changelog import Changelog, LoggedTable
 from shelfwise.sources.store import Store, Version
-from shelfwise.streaming.running import ARRIVALS, maintain
+from shelfwise.streaming.running import maintain
 
-COUNTS = LoggedTable(ARRIVALS, "kind string, id string, bin bigint", key=("kind", "id"))
 HISTOGRAMS = LoggedTable("histograms", "kind string, bin bigint, n bigint", key=("kind", "bin"))
-TABLES = (COUNTS, HISTOGRAMS)
 
 
 def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Count per id in the stream's state, and move each id that changed to its new bin."""
-    log = Changelog(store, TABLES)
-    counts = once_per_side(new_ratings(events)).groupBy("kind", "id").agg(F.count("*").alias("bin"))
+    """Count per id in the stream's state, and move each id that changed to its new bin.
+
+    An id is counted overall and under the time of the batch. The difference is the bin that it
+    leaves, so nothing stored per id has to be read.
+    """
+    log = Changelog(store, [HISTOGRAMS])
+    batch = F.explode(F.array(F.lit(None), F.current_timestamp()))
+    rated = once_per_side(new_ratings(events)).withColumn("batch", batch)
+    counts = rated.groupBy("kind", "id", "batch").count()
 
     def apply(changed: DataFrame, version: Version) -> None:
-        before = log.read(COUNTS, only=changed)
-        moves = union_all([changed.withColumn("n", F.lit(1)), before.withColumn("n", F.lit(-1))])
-        version.write(HISTOGRAMS.name, log.added_to(HISTOGRAMS, moves))
+        count = F.col("count")
+        before = F.sum(F.when(F.isnull("batch"), count).otherwise(-count))
+        bins = F.create_map(before, F.lit(-1), F.max(count), F.lit(1)).alias("bins")
+        moves = changed.groupBy("kind", "id").agg(bins)
+        moves = moves.select("kind", F.explode("bins").alias("bin", "n")).where("bin > 0")
+        HISTOGRAMS.write(version, log.added_to(HISTOGRAMS, moves))
 
     return maintain(counts, log, apply, every, output_mode="update")
 
 
 def read(store: Store) -> DataFrame:
     """``kind``, ``bin`` and ``n``: how many users or books have exactly ``bin`` ratings."""
-    return Changelog(store, TABLES).read(HISTOGRAMS).where(F.col("n") > 0)
+    return Changelog(store, [HISTOGRAMS]).read(HISTOGRAMS).where(F.col("n") > 0)

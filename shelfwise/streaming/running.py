@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfwise.session import settings
+from shelfwise.session import settings, steady_parallelism
 from shelfwise.sources.changelog import Changelog
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.scratch import scratch_scope
@@ -41,6 +41,17 @@ def read_feed(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def initial_feed(rows: DataFrame, store: Store) -> DataFrame:
+    """A table as a stream that delivers it in a job's first batch, to fill the job's state.
+
+    It is copied into the job's folder at the first start; later starts do not read ``rows``.
+    """
+    initial = store.child("initial")
+    if not initial.versions():
+        initial.publish_table("rows", rows)
+    return store.spark.readStream.schema(rows.schema).parquet(initial.latest().path("rows"))
+
+
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, store: Store, name: str, every: str | None
 ) -> StreamingQuery:
@@ -53,26 +64,25 @@ def start_query(
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State on disk, as it grows with the feed, and in no more partitions than there are cores.
+    """State on disk, as it grows with the feed, and in no more partitions than can be used.
 
     Every state partition is opened and committed in every batch, however little it receives.
     """
     provider = spark.conf.get(_STATE_STORE)
-    one_per_core = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
     return {
         _STATE_STORE: _ON_DISK if provider == _ON_HEAP else provider,
-        _PARTITIONS: spark.conf.get(STATE_PARTITIONS_SETTING, str(one_per_core)),
+        _PARTITIONS: spark.conf.get(STATE_PARTITIONS_SETTING, str(steady_parallelism(spark))),
     }
 
 
 def maintain(
     rows: DataFrame,
     log: Changelog,
-    apply: Callable[[DataFrame, Version], None],
+    apply: Callable[[DataFrame, Version], None] | None,
     every: str | None,
     output_mode: str = "append",
 ) -> list[StreamingQuery]:
-    """Call ``apply`` with each micro-batch and a version of ``log`` to write its changes to.
+    """Write each micro-batch to a version of ``log``, to which ``apply`` adds its changes.
 
     All tables of a batch are committed together under the batch's number. A batch that Spark
     replays after a stop is therefore either redone from the previous state or skipped.
@@ -86,7 +96,9 @@ def maintain(
             return
         with scratch_scope(), log.batch(label) as version:
             # Read back from storage, the rows can be used twice and planned adaptively.
-            apply(version.write(ARRIVALS, batch), version)
+            arrivals = version.write(ARRIVALS, batch)
+            if apply:
+                apply(arrivals, version)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
     return [start_query(rows.sparkSession, writer, log.store, "changes", every)]

@@ -1,5 +1,8 @@
 """The moments at which users and books collect enough ratings to be modelled."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,18 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.operators.cleaning import MIN_SUPPORT
 from shelfwise.operators.events import explicit_events
 from shelfwise.operators.ranking import top_k
-from shelfwise.operators.sides import PAIR, once_per_side, union_all
+from shelfwise.operators.sides import PAIR, once_per_side
 from shelfwise.sources.changelog import Changelog, LoggedTable
-from shelfwise.sources.scratch import materialize
-from shelfwise.sources.store import Store, Version
-from shelfwise.streaming.running import maintain
+from shelfwise.sources.store import Store
+from shelfwise.streaming.running import ARRIVALS, initial_feed, maintain
+from shelfwise.streaming.state import BEFORE_THE_FEED, fold_by_key, leading_rows
 
 _ID = ["kind", "id"]
-PROGRESS = LoggedTable(
-    "support_progress",
-    "kind string, id string, n_before bigint, reached_at timestamp, "
-    "earliest array<struct<partner: string, rated_at: timestamp>>",
-    key=tuple(_ID),
+_EARLIEST_FIRST = [("at", "ascending"), ("partner", "ascending")]
+REACHED = LoggedTable(
+    ARRIVALS, "kind string, id string, n_before bigint, reached_at timestamp", key=tuple(_ID)
 )
 
 
@@ -29,35 +30,40 @@ def start(
     every: str | None = None,
     min_count: int = MIN_SUPPORT,
 ) -> list[StreamingQuery]:
-    """Keep the ``min_count`` earliest partners of each id; those of ``known_pairs`` come first.
+    """Keep each id's ``min_count`` earliest partners in the stream's state.
 
-    That bounded list is all it takes: a late event can only move a partner earlier, and a
-    redelivered one changes nothing.
+    Those of ``known_pairs`` are put there at the first start. That bounded list is all it takes: a
+    late event can only move a partner earlier, and a redelivered one changes nothing.
     """
-    log = Changelog(store, [PROGRESS])
-    known = once_per_side(known_pairs).select(*_ID, "partner")
-    known = materialize(top_k(known, _ID, ["partner"], min_count).drop("place"))
-
-    def apply(ratings: DataFrame, version: Version) -> None:
-        arrived = once_per_side(ratings).select(*_ID, "partner", "rated_at")
-        touched = arrived.select(*_ID).distinct()
-        stored = log.read(PROGRESS, only=touched).select(*_ID, F.inline("earliest"))
-        # A known partner has no time, and keeps none when it is rated again.
-        since = F.when(F.bool_and(F.isnotnull("rated_at")), F.min("rated_at")).alias("rated_at")
-        partners = union_all([arrived, stored, known.join(touched, _ID, "left_semi")])
-        partners = partners.groupBy(*_ID, "partner").agg(since)
-        earliest = top_k(partners, _ID, [F.asc_nulls_first("rated_at"), "partner"], min_count)
-        progress = earliest.groupBy(*_ID).agg(
-            F.count_if(F.isnull("rated_at")).alias("n_before"),
-            F.max(F.when(F.col("place") == min_count, F.col("rated_at"))).alias("reached_at"),
-            F.collect_list(F.struct("partner", "rated_at")).alias("earliest"),
-        )
-        version.write(PROGRESS.name, progress.where(F.col("n_before") < min_count))
-
-    ratings = explicit_events(events).select(*PAIR, "rated_at").dropna()
-    return maintain(ratings, log, apply, every)
+    known = top_k(once_per_side(known_pairs), _ID, ["partner"], min_count)
+    known = known.select(*_ID, F.lit(BEFORE_THE_FEED).alias("at"), "partner")
+    rated = once_per_side(explicit_events(events).dropna(subset=[*PAIR, "rated_at"]))
+    rated = rated.select(*_ID, F.unix_micros("rated_at").alias("at"), "partner")
+
+    def thin_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = leading_rows(batch, [*_ID, "partner"], _EARLIEST_FIRST)
+        return leading_rows(firsts, _ID, _EARLIEST_FIRST, min_count)
+
+    def add_partners(state: tuple | None, arrived: Iterator[tuple]) -> tuple[tuple, tuple | None]:
+        since = {}
+        for at, partner in sorted([*zip(*state or ()), *arrived]):
+            since.setdefault(partner, at)
+        times, partners = list(since.values())[:min_count], list(since)[:min_count]
+        reached = len(times) == min_count and times[-1] != BEFORE_THE_FEED
+        return (times, partners), (times.count(BEFORE_THE_FEED), times[-1]) if reached else None
+
+    reports = fold_by_key(
+        initial_feed(known, store).union(rated),
+        _ID,
+        thin_out,
+        add_partners,
+        state_schema="times array<bigint>, partners array<string>",
+        output_schema="n_before bigint, reached_at bigint",
+    )
+    reports = reports.withColumn("reached_at", F.timestamp_micros("reached_at"))
+    return maintain(reports, Changelog(store, [REACHED]), None, every)
 
 
 def read(store: Store) -> DataFrame:
     """``kind``, ``id``, ``n_before`` and ``reached_at`` of the ids that have got there."""
-    return Changelog(store, [PROGRESS]).read(PROGRESS).drop("earliest").dropna(subset="reached_at")
+    return Changelog(store, [REACHED]).read(REACHED)

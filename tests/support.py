@@ -38,12 +38,12 @@ def frame(data_dir: str | Path, sql: str) -> pd.DataFrame:
     return query(data_dir, sql).to_pandas()
 
 
-def write_table(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
+def write_table(data_dir: Path, table: str, rows: Iterable[Sequence], name: str = "") -> None:
     """Write rows as an input table; columns that a row leaves out at its end are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     records = [dict(zip(schema.names, row)) for row in rows]
     data_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), data_dir / f"{table}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), data_dir / f"{name or table}.parquet")
 
 
 def rows_of(table: DataFrame) -> list[tuple]:

@@ -1,5 +1,6 @@
 """Reading tables and files, and storing results."""
 
+import shutil
 import sqlite3
 from contextlib import closing
 from pathlib import Path
@@ -105,17 +106,25 @@ def test_a_run_replaces_the_last_one_only_if_it_finishes(spark, tmp_path):
         store.read("b")
 
 
-def test_a_changelog_reads_the_same_across_compactions(spark, tmp_path):
+def test_a_changelog_reads_the_same_after_merges_and_retention(spark, tmp_path):
     sums = LoggedTable("sums", "k int, n bigint", key=("k",))
-    history = LoggedTable("history", "k int, n bigint")
-    log = Changelog(Store(spark, str(tmp_path)), [sums, history], compact_after=2)
+    history = LoggedTable("history", "k int, n bigint, at timestamp", dated_by="at")
+    store = Store(spark, str(tmp_path))
+    log = Changelog(store, [sums, history], merge_every=2)
     for number in range(5):
         amounts = literal_table(spark, [(0, -1), (number, 10)], sums.schema)
         with log.batch(f"batch-{number}") as version:
-            version.write_all({"sums": log.added_to(sums, amounts), "history": amounts})
-    assert log.has("snapshot") and log.has("batch-4") and not log.has("batch-5")
-    assert rows_of(log.read(sums)) == [(0, 5), (1, 10), (2, 10), (3, 10), (4, 10)]
-    assert log.read(history).count() == 10
+            sums.write(version, log.added_to(sums, amounts))
+            history.write(version, amounts.withColumn("at", F.expr("timestamp_seconds(k * 86400)")))
+    for folder in log.superseded():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.glob("v*"))) == 2
+
+    for reader in (log, Changelog(store, [sums, history])):
+        assert reader.has("batch-0") and reader.has("batch-4") and not reader.has("batch-5")
+        assert rows_of(reader.read(sums)) == [(0, 5), (1, 10), (2, 10), (3, 10), (4, 10)]
+        assert reader.read(history).count() == 10
+        assert len(reader.read(history, days=[2, 4, 9]).inputFiles()) == 2
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

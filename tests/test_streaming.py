@@ -1,24 +1,31 @@
 """Streaming results do not depend on arrival order, batch boundaries, stops or replays."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from shelfwise.plans import live, live_sql
+from shelfwise.operators.sides import BOOK, USER
+from shelfwise.plans import live, live_sql, loading_sql
+from shelfwise.plans.inputs_sql import STANDING_CHANGES
 from shelfwise.session import settings
+from shelfwise.sources.changelog import Changelog
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.store import Store
-from shelfwise.streaming import book_averages, histograms
+from shelfwise.streaming import book_averages, followups, histograms
 from shelfwise.streaming.running import read_feed
 from tests.odd_tables import START
-from tests.support import assert_same_rows, query, rows_of, write_table
+from tests.support import assert_same_rows, frame, query, rows_of, write_table
+from tests.test_scale import LIKE_A_CLUSTER
+from tests.test_structure import ridge_vectors, saved_vectors
 
 FEEDS = ("rating_events", "rec_requests")
-JOBS = [job for name, job in vars(live).items() if name.startswith("stream_")]
+JOBS = [getattr(live, name.lower()) for name in vars(live_sql) if name.startswith("STREAM_")]
 
 
 class Feeds:
@@ -45,6 +52,10 @@ def feeds(odd_tables, tmp_path):
     return Feeds(odd_tables, tmp_path / "in")
 
 
+def add_to_feed(folder: Path, feed: str, rows: list[tuple]) -> None:
+    write_table(folder / f"{feed}.parquet", feed, rows, name=f"from-{rows[0][0]}")
+
+
 def forget_last_batch(output: Path) -> None:
     """Leave the checkpoints as a stop between the sink's commit and Spark's own would."""
     for commits in output.glob("_stream/*/commits"):
@@ -63,6 +74,84 @@ def test_restarts_and_replays_neither_lose_nor_double_rows(spark, feeds, tmp_pat
     assert_same_rows(result, query(feeds.source, getattr(live_sql, job.__name__.upper())))
 
 
+def test_live_lists_equal_a_refit_on_the_final_ratings(spark, feeds, tmp_path):
+    for part in range(3):
+        feeds.deliver(part)
+        lists = live.stream_live_recommendations(spark, str(feeds.folder), str(tmp_path / "out"))
+        forget_last_batch(tmp_path / "out")
+
+    books = saved_vectors(feeds.source, BOOK)
+    changes = frame(feeds.source, f"WITH {STANDING_CHANGES} FROM standing")
+    held = frame(feeds.source, loading_sql.RATINGS_UPSERT)
+    active = changes[changes["isbn"].isin(books)]["user_id"]
+    held = held[held["user_id"].isin(active) & held["isbn"].isin(books)]
+    rated = held[held["book_rating"] > 0].rename(columns={"book_rating": "rating"})
+    expected = []
+    for user, vector in sorted(ridge_vectors(rated, USER, books).items()):
+        unheld = books.keys() - set(held[held["user_id"] == user]["isbn"])
+        ranked = enumerate(sorted((-round(books[isbn] @ vector, 9), isbn) for isbn in unheld), 1)
+        expected += [(user, n, isbn, pytest.approx(-s, abs=1e-8)) for n, (s, isbn) in ranked][:10]
+    assert rows_of(lists) == expected != []
+
+
+def test_a_user_who_withdraws_everything_loses_their_list(spark, tmp_path):
+    write_table(tmp_path, "book_factors", [(isbn, "ibcf", [1.0]) for isbn in "abc"])
+    write_table(tmp_path, "book_ratings", [(1, "c", 0), (2, "a", 9)])
+    events = [(1, 1, "a", 11, "rate", START, START), (2, 1, "a", None, "remove", START, START)]
+    for event, expected in zip(events, ([(1, 1, "b", pytest.approx(10))], [])):
+        add_to_feed(tmp_path, "rating_events", [event])
+        lists = live.stream_live_recommendations(spark, str(tmp_path), str(tmp_path / "out"))
+        assert rows_of(lists) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_book_averages,
+        live.stream_profile_histograms,
+        live.stream_support_reached,
+        live.stream_request_followups,
+    ],
+)
+def test_a_small_batch_reads_little_after_a_long_history(spark, tmp_path, monkeypatch, job):
+    def deliver(numbers):
+        times = {n: START + timedelta(days=n // 10) for n in numbers}
+        events = [(n, n % 50, f"b{n % 60}", 5, "rate", at, at) for n, at in times.items()]
+        add_to_feed(tmp_path, "rating_events", events)
+        add_to_feed(tmp_path, "rec_requests", [(n, n % 50, "m", times[n]) for n in times])
+        return job(spark, str(tmp_path), str(tmp_path / "out"))
+
+    write_table(tmp_path, "book_ratings", [])
+    deliver(range(300))
+    opened, read = [], Changelog.read
+
+    def watched(*arguments, **options):
+        opened.append(read(*arguments, **options))
+        return opened[-1]
+
+    monkeypatch.setattr(Changelog, "read", watched)
+    assert_same_rows(deliver([300]), query(tmp_path, getattr(live_sql, job.__name__.upper())))
+    by_the_batch = [file for table in opened[:-1] for file in table.inputFiles()]
+    assert sum(pq.read_metadata(file).num_rows for file in by_the_batch) <= 20
+
+
+def test_a_busy_accounts_stored_requests_are_spread_over_tasks(spark):
+    requests = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id AS request_id",
+        "if(id % 3 = 0, 0, id) AS user_id",
+        "timestamp_millis(id) AS requested_at",
+    )
+    log = Changelog(Store(spark), [followups.FOLLOWUPS])
+    with settings(spark, LIKE_A_CLUSTER):
+        with log.batch("requests") as version:
+            followups.FOLLOWUPS.write(version, requests)
+        user_days = followups._user_days(requests, "requested_at", other_day=-1)
+        reopened = followups._stored_on(log, followups.FOLLOWUPS, user_days)
+        tasks = reopened.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("request_id"))
+        sizes = [size for _, size, _ in tasks.collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 10
+
+
 def test_a_batch_that_stops_before_its_commit_is_redone(spark, feeds, tmp_path, monkeypatch):
     def run():
         return live.stream_model_error(spark, str(feeds.folder), str(tmp_path / "out"))
