@@ -9,6 +9,7 @@ from shelfwise.operators.segments import taste_segments
 from shelfwise.operators.works import fuzzy_editions
 from shelfwise.plans import (
     insights,
+    live,
     modeling,
     neighborhoods,
     preparation,
@@ -122,6 +123,22 @@ def test_fuzzy_matching_joins_editions_and_nothing_else(spark):
         [("Tides: Autumn", "Ivo Brandt")],
         [("Atlas (Maps, No. 1)", "Ivo Brandt"), ("Atlas (Maps #1) (Reissue)", "Ivo Brandt")],
         [("Atlas (Maps, No. 2)", "Ivo Brandt")],
+        [("Atlas", "Ivo Brandt")],
+        [("Globe", "Ivo Brandt")],
+        [("Globe (Vol. 2)", "Ivo Brandt"), ("Globe: Second Volume", "Ivo Brandt")],
+        [("Star Saga: Legacy: Betrayal", "Ivo Brandt")],
+        [("Star Saga: Legacy: Exile", "Ivo Brandt"), ("Star Saga - Legacy; Exile", "I. Brandt")],
+        [("Chronicle (Book II)", "Ivo Brandt"), ("Chronicle, Book 02", "Ivo Brandt")],
+        [("Chronicle (Book III)", "Ivo Brandt"), ("Chronicle [III] (1999)", "Ivo Brandt")],
+        [("Diary (Volume One)", "Ivo Brandt")],
+        [("Diary (Volume Two)", "Ivo Brandt")],
+        [("Diary (Volume Twenty)", "Ivo Brandt")],
+        [("Diary (Volume Twenty-One)", "Ivo Brandt"), ("Diary, vol. XXI", "Ivo Brandt")],
+        [
+            ("Salt Road", "Jana Holt"),
+            ("Salt Road: A Novel", "Jana Holt"),
+            ("Salt Road: A Mystery (Book Club Edition)", "Jana Holt"),
+        ],
         [("Poems", "Jana Holt")],
         [("Poems", "Joel Holt")],
         [("Poems", "J. Holt")],
@@ -166,6 +183,9 @@ def test_fuzzy_works_pool_their_ratings(spark, tables):
         (modeling.model_save_and_reload, 0),
         (modeling.tune_rank_and_penalty, 6),
         (modeling.implicit_feedback_recommendations, 0),
+        (modeling.standard_model_export, 0),
+        (modeling.retrain_and_promote, 2),
+        (live.stream_live_recommendations, 0),
         (serving.approx_recommend_all_users, 0),
         (serving.fold_in_new_users, 0),
         (serving.warm_start_refresh, 4),
