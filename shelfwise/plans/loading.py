@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalog, quality
+from shelfwise.operators import catalog, clean_database, quality
 from shelfwise.operators.events import split_by_arrival
 from shelfwise.operators.ratings_table import RatingsTable
 from shelfwise.sources.rating_lines import LOADED, parse_rating_lines
@@ -44,6 +44,22 @@ def isbn_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.isbn_repairs(*read_tables(spark, data_dir, "book_ratings", "books"))
 
 
+def publish_clean_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the source tables with repaired ISBNs, unique keys and no broken references.
+
+    The three clean tables and a ``quarantine`` of all other rows are committed together, once the
+    written tables have passed the audit. Returns every rating with its ``status``.
+    """
+    sources = read_tables(spark, data_dir, *clean_database.TABLES)
+    database = clean_database.SortedDatabase.of(*sources)
+    with Store(spark, output_dir).new_version() as version:
+        tables = {**database.clean_tables(), "quarantine": database.quarantine()}
+        clean_database.require_integrity(version.write_all(tables))
+    return database.book_ratings.drop("typed_isbn")
+
+
 def ratings_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:

@@ -75,8 +75,7 @@ FROM r FULL JOIN f
 GROUP BY ALL
 """
 
-ISBN_REPAIR = """
-WITH kept AS (
+_REPAIRED_ISBNS = """kept AS (
     SELECT isbn, upper(regexp_replace(isbn, '[^0-9xX]', '', 'g')) AS code
     FROM (SELECT isbn FROM book_ratings UNION SELECT isbn FROM books)
 ),
@@ -93,7 +92,26 @@ repaired AS (
     SELECT * FROM candidates
     WHERE regexp_full_match(code, '[0-9]{9}[0-9X]') AND list_sum(
         [if(code[i] = 'X', 10, ascii(code[i]) - 48) * (11 - i) FOR i IN range(1, 11)]) % 11 = 0
+)"""
+
+PUBLISH_CLEAN_DATABASE = f"""
+WITH {_REPAIRED_ISBNS},
+checked AS (
+    SELECT user_id, code, book_rating, CASE
+        WHEN (user_id IN (SELECT user_id FROM book_users)) IS NOT TRUE THEN 'unknown_user'
+        WHEN (code IN (SELECT code FROM repaired JOIN books USING (isbn))) IS NOT TRUE
+            THEN 'unknown_book'
+        WHEN (book_rating BETWEEN 0 AND 10) IS NOT TRUE THEN 'bad_rating' END AS fault
+    FROM book_ratings LEFT JOIN repaired USING (isbn)
 )
+SELECT user_id, code AS isbn, book_rating, coalesce(fault, if(
+    row_number() OVER (PARTITION BY user_id, code, fault ORDER BY book_rating DESC) = 1,
+    'kept', 'repeated')) AS status
+FROM checked
+"""
+
+ISBN_REPAIR = f"""
+WITH {_REPAIRED_ISBNS}
 SELECT isbn, n_rows, code AS repaired_isbn,
     coalesce(isbn IN (SELECT isbn FROM books), false) AS listed_before,
     coalesce(code IN (SELECT code FROM repaired JOIN books USING (isbn)), false) AS listed_after
