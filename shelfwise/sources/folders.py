@@ -24,6 +24,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of a single file in bytes."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():

@@ -119,7 +119,8 @@ def test_winners_are_served_only_after_the_switch(spark, small_tables, tmp_path,
         WHERE event_type = 'rate' AND received_at < {CUTOFF}
     ), {CLEANED_RATINGS.replace("FROM book_ratings", "FROM extended")}"""
     trained = frame(small_tables, f"WITH {extended} FROM cleaned")
-    later = frame(small_tables, f"WITH {NEW_RATINGS} FROM new_ratings WHERE received_at >= {CUTOFF}")
+    after_cutoff = f"WITH {NEW_RATINGS} FROM new_ratings WHERE received_at >= {CUTOFF}"
+    later = frame(small_tables, after_cutoff)
     scored = frame(small_tables, f"WITH {PREDICTIONS} FROM predictions")
     known = later[later["user_id"].isin(trained["user_id"]) & later["isbn"].isin(trained["isbn"])]
     for row in report:
