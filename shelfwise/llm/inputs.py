@@ -4,15 +4,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.folders import Folder
 from shelfwise.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet`` with all the columns that it has."""
-    return spark.read.parquet(table_path(spark, data_dir, table))
+    """Read ``<data_dir>/<table>.parquet`` with all the columns that it has.
+
+    A small single file may be one row group, which one task would read, so its rows are dealt out.
+    """
+    path = table_path(spark, data_dir, table)
+    rows, stored = spark.read.parquet(path), Folder(spark, path)
+    small = stored.is_file() and stored.size() < _ROW_GROUP_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if small else rows
 
 
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
