@@ -51,10 +51,10 @@ def shuffle_into_shards(
 
     draw = F.xxhash64(F.lit(seed), F.lit("send"), *identity)
     block = F.pmod(F.xxhash64(draw), F.lit(n_tasks)).cast("int")
+    blocked = rows.select(F.struct("*").alias("row"), block.alias("block"), draw.alias("draw"))
     # Rows with equal draws must be in the same order when a lost task's block is sorted again.
-    hashable = (rows[at] for at, (_, kind) in enumerate(rows.dtypes) if not _OPAQUE.search(kind))
-    order = F.struct(draw, F.xxhash64(*hashable))
-    blocked = rows.select(F.struct("*").alias("row"), block.alias("block"), order.alias("draw"))
+    hashable = (F.col("row")[name] for name, kind in rows.dtypes if not _OPAQUE.search(kind))
+    blocked = blocked.withColumn("draw", F.struct("draw", F.xxhash64(*hashable)))
     block_sizes = np.zeros(n_tasks, np.int64)
     for number, size in blocked.groupBy("block").count().collect():
         block_sizes[number] = size
