@@ -72,7 +72,7 @@ artistic-1 | semblance | copyright holder maintains some semblance of artistic c
 artistic-2 | artistic | copyright holder maintains some artistic control over the development
 beerware | beer | you think this stuff is worth it you can buy (?:me|us) a beer in return
 blue-oak | everyone | gives everyone as much permission to work with this software as possible
-boost-1 | hereby | free of charge to any person or organization obtaining a copy of the software
+boost-1 | organization charge | free of charge to any person or organization obtaining a copy of the software
 bsd | redistribution | redistribution and use in source and binary forms with or without
 bsd-3-clause | endorse | neither the name of(?: [^ ]+){1,20} may be used to endorse or promote
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software
@@ -90,7 +90,7 @@ gpl-2 | gnu | gnu general public <L> is intended to guarantee your freedom to sh
 gpl-3 | gnu | gnu general public <L> as published by(?: [^ ]+){4,5} version 3
 gpl-3 | copyleft | gnu general public <L> is a free copyleft <L> for software
 hpnd | fee | permission to use copy modify and distribute this software and its documentation
-isc | fee | for any purpose with or without fee is hereby granted provided that the above copyright
+isc | fee hereby | for any purpose with or without fee is hereby granted provided that the above copyright
 0bsd | fee | for any purpose with or without fee is hereby granted the software is provided as is
 json | evil | the software shall be used for good not evil
 lgpl-2 | gnu | gnu library general public <L> as published by(?: [^ ]+){4,5} version 2
