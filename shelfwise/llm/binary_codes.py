@@ -45,11 +45,10 @@ class Quantizer:
 
     def estimates(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The estimated inner product of every one of ``codes`` with every one of ``others``."""
-        signs = (2.0 * np.unpackbits(codes["signs"], axis=1) - 1) / math.sqrt(self.n_bits)
         levels = np.stack([others["levels"] >> 4, others["levels"] & 15], axis=2)
         levels = levels.reshape(len(others), -1)[:, : self.n_dims]
         queries = (levels - _MIDDLE_LEVEL) * others["step"][:, None]
-        return signs @ self._rotation / codes["correction"][:, None] @ queries.T
+        return self._decoded(codes) @ queries.T
 
     def margins(
         self, codes: np.ndarray, others: np.ndarray, cosine: float, chance: float
@@ -59,9 +58,14 @@ class Quantizer:
         The errors of the rotation and of the rounding are independent and sub-Gaussian.
         """
         squared = codes["correction"][:, None].astype(float) ** 2
-        rotation = (1 - squared) * (1 - cosine**2) / (self.n_bits - 1)
-        rounding = (others["step"].astype(float) / 2) ** 2
-        return np.sqrt(2 * math.log(1 / chance) * (rotation + rounding) / squared)
+        rotation = (1 - squared) * (1 - cosine**2) / (self.n_bits - 1) / squared
+        rounding = np.outer(np.linalg.norm(self._decoded(codes), axis=1), others["step"] / 2) ** 2
+        return np.sqrt(2 * math.log(1 / chance) * (rotation + rounding))
+
+    def _decoded(self, codes: np.ndarray) -> np.ndarray:
+        """Unbiased estimates of the vectors themselves."""
+        signs = (2.0 * np.unpackbits(codes["signs"], axis=1) - 1) / math.sqrt(self.n_bits)
+        return signs @ self._rotation / codes["correction"][:, None]
 
 
 class Bands:
