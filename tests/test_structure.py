@@ -64,7 +64,8 @@ def test_a_long_cascade_of_removals_runs_to_its_end_in_small_steps(spark, monkey
     tail = [(user + step, f"t{user}", 5) for user in range(50) for step in (0, 1)]
     assert rows_of(cores.k_core(literal_table(spark, core + tail, RATINGS), 2)) == sorted(core)
     written = spark.read.parquet(*(file for delta in deltas for file in delta.inputFiles()))
-    assert len(deltas) == written.count() == len(tail) == 100
+    # The support filter takes the first of the hundred links, and each step one more.
+    assert len(deltas) == written.count() == 99
 
 
 def test_a_sparse_random_graph_peels_like_brute_force(spark, monkeypatch):
