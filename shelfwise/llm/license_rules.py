@@ -72,7 +72,7 @@ artistic-1 | semblance | copyright holder maintains some semblance of artistic c
 artistic-2 | artistic | copyright holder maintains some artistic control over the development
 beerware | beer | you think this stuff is worth it you can buy (?:me|us) a beer in return
 blue-oak | everyone | gives everyone as much permission to work with this software as possible
-boost-1 | organization charge | free of charge to any person or organization obtaining a copy of the software
+boost-1 | organization | free of charge to any person or organization obtaining a copy
 bsd | redistribution | redistribution and use in source and binary forms with or without
 bsd-3-clause | endorse | neither the name of(?: [^ ]+){1,20} may be used to endorse or promote
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software
@@ -83,14 +83,14 @@ cc0 | dedicated | has dedicated the work to the public domain by waiving all
 commons-clause | sell | the <L> does not grant to you the right to sell the software
 elastic-2 | hosted | may not provide the software to third parties as a hosted or managed service
 epl | eclipse | the accompanying program is provided under the terms of this eclipse public <L>
-eupl | subsequent | as soon they will be approved by the european commission subsequent versions
+eupl | subsequent | they will be approved by the european commission subsequent versions
 gfdl | invariant | with no invariant sections(?: with)? no front cover texts and(?: with)? no back
 gpl-2 | gnu | gnu general public <L> as published by(?: [^ ]+){4,5} version 2
 gpl-2 | gnu | gnu general public <L> is intended to guarantee your freedom to share and change
 gpl-3 | gnu | gnu general public <L> as published by(?: [^ ]+){4,5} version 3
 gpl-3 | copyleft | gnu general public <L> is a free copyleft <L> for software
 hpnd | permission | permission to use copy modify and distribute this software and its
-isc | fee hereby | for any purpose with or without fee is hereby granted provided that the above copyright
+isc | fee | for any purpose with or without fee is hereby granted provided that the above copyright
 0bsd | fee | for any purpose with or without fee is hereby granted the software is provided as is
 json | evil | the software shall be used for good not evil
 lgpl-2 | gnu | gnu library general public <L> as published by(?: [^ ]+){4,5} version 2
@@ -109,7 +109,7 @@ proprietary | unauthorized | unauthorized copying of this file via any medium is
 proprietary | confidential | (?:proprietary and confidential|confidential and proprietary)
 all-rights-reserved | reproduced | no part of this (?:book|publication|work) may be reproduced
 psf | psf | this <L> agreement is between the python software foundation psf
-public-domain | disclaims | disclaims copyright to this source code in place of a legal notice
+public-domain | disclaims | disclaims copyright to this source code
 unlicense | unencumbered | free and unencumbered software released into the public domain
 wtfpl | want | do what the [^ ]+(?: [^ ]+)? you want to public <L>
 zlib | misrepresented | the origin of this software must not be misrepresented
