@@ -19,7 +19,7 @@ from shelfwise.llm.batches import bytes_of
 from shelfwise.llm.binary_codes import Bands, Quantizer
 from shelfwise.llm.linking import connect, local_roots, tile_pairs, with_tiles
 from shelfwise.operators.arrays import to_lists, to_matrix
-from shelfwise.operators.joins import skew_join
+from shelfwise.operators.joins import counted_join, skew_join
 from shelfwise.sources.scratch import materialize
 
 _MIN_BAND_BITS = 4
@@ -120,7 +120,7 @@ def _link_points(points: DataFrame, coding: "_Coding") -> DataFrame:
 
 
 def _tiles(points: DataFrame, coding: "_Coding") -> DataFrame:
-    """The points' codes in the tiles of every bucket that holds several."""
+    """The points' codes in the tiles of their buckets; all but crowded ones have a single tile."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,21 +135,21 @@ def _tiles(points: DataFrame, coding: "_Coding") -> DataFrame:
                     coded = coded.append_column("keys", to_lists(bands.keys(codes)))
                     yield coded.drop_columns("embedding")
 
-    wanted_bits = F.ceil(F.log2(F.count("*") / coding.options.bucket_rows)).cast("int")
-    cohorts = points.groupBy("cohort").agg(
-        F.greatest(wanted_bits, F.lit(_MIN_BAND_BITS)).alias("band_bits")
-    )
+    wanted_bits = F.ceil(F.log2(F.col("count") / coding.options.bucket_rows)).cast("int")
+    band_bits = F.greatest(wanted_bits, F.lit(_MIN_BAND_BITS)).alias("band_bits")
+    cohorts = points.groupBy("cohort").count().where("count > 1")
     sized = skew_join(points, cohorts, "cohort").select(
-        "digest", "cohort", F.size("embedding").alias("n_dims"), "band_bits", "embedding"
+        "digest", "cohort", F.size("embedding").alias("n_dims"), band_bits, "embedding"
     )
     schema = f"{_DIGEST}, cohort long, n_dims int, band_bits int, code binary, keys array<long>"
     coded = materialize(sized.mapInArrow(encode, schema))
     members = coded.select("*", F.posexplode("keys").alias("band", "key")).drop("keys")
 
-    buckets = members.groupBy(*_BUCKET).count().where("count > 1")
-    n_blocks = F.ceil(F.col("count") / coding.options.block_rows)
-    block = F.pmod("digest.low", n_blocks)
-    return with_tiles(skew_join(members, buckets, _BUCKET), block, n_blocks).drop("count")
+    crowded = members.groupBy(*_BUCKET).count().where(F.col("count") > coding.options.block_rows)
+    crowded = materialize(crowded)
+    members = counted_join(members, crowded, crowded.count(), _BUCKET, "left")
+    n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / coding.options.block_rows)
+    return with_tiles(members, F.pmod("digest.low", n_blocks), n_blocks).drop("count")
 
 
 class _Coding:
