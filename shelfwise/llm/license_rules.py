@@ -28,7 +28,6 @@ _DENIALS = """
 - | incompatible | incompatible with (?:the )?[^ ]+
 - | not compatible | not compatible with (?:the )?[^ ]+
 - | not domain | not (?:yet )?(?:released )?in(?:to)? the public domain
-- | driver | driver s <L>
 """
 
 _IDENTIFIERS = """
