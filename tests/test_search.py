@@ -41,7 +41,9 @@ def made_up_vectors(rng, ids, whole_numbers):
 
 
 @pytest.mark.parametrize("whole_numbers", [False, True])
-@pytest.mark.parametrize("tile", [TileSize(), TileSize(16, 20), TileSize(1000, 3)], ids=str)
+@pytest.mark.parametrize(
+    "tile", [TileSize(), TileSize(1), TileSize(16, 20), TileSize(1000, 3)], ids=str
+)
 def test_top_scores_equal_brute_force(spark, tile, whole_numbers):
     rng = np.random.default_rng(1)
     isbns = [f"b{number}" for number in range(90)]
