@@ -42,7 +42,7 @@ def medium_tables():
 
 
 @pytest.fixture(scope="session")
-def odd_tables(tmp_path_factory):
+def odd_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     for table, rows in odd_rows().items():
         write_table(folder, table, rows)
@@ -50,7 +50,7 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
+def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
         write_table(folder, table, [])

@@ -19,7 +19,7 @@ CUTOFF = "TIMESTAMPTZ '2025-03-15 00:00:00+00'"
 
 
 @pytest.fixture
-def dirty_database(tmp_path):
+def dirty_database(spark, tmp_path):
     """Made-up rows in which one book is spelled in several ways."""
     books = [("0-306-40615-2", "Full", "Author"), ("306406152", "Bare"), ("0306406153", "Mistyped")]
     ratings = [(1, "9780306406157", 9), (1, "0306406152", 4), (1, "0306406152", 11)]

@@ -124,7 +124,7 @@ ANSWERS = {
 
 
 @pytest.fixture(scope="module")
-def site(tmp_path_factory):
+def site(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("site")
     for table, rows in SITE.items():
         write_table(folder, table, rows)
