@@ -7,8 +7,9 @@ manifest, and a version of the output becomes visible only when its manifest is
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs
@@ -16,43 +17,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import ROW_BYTES
-from shelfwise.llm.columns import number_array
+from shelfwise.llm.columns import let, number_array
 from shelfwise.operators.ranking import running_totals
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.scratch import materialize
 
 MIN_SHARDS = 8
 
+_TIE_BYTES = 12
 
-def shard_bounds(
-    rows: DataFrame, key: str, n_bytes: Column, shard_bytes: int, min_shards: int = MIN_SHARDS
-) -> list[int]:
-    """The first whole-number key of every shard but the first, one per ``shard_bytes``.
 
-    Spark's own range partitioning samples its bounds and counts rows. These come from exact running
-    totals of the sizes, so they are the same in every run.
+@dataclass(frozen=True)
+class ShardRanges:
+    """Consecutive ranges of a whole-number ``key``, nulls first, each of which makes a shard.
+
+    A range may also end among the rows of one key, by the leading bytes of their ``tie``, so that a
+    frequent or missing key is spread over several shards. ``firsts`` holds, as JSON, where every
+    range but the first begins.
     """
-    weight = F.coalesce(n_bytes, F.lit(0)) + ROW_BYTES
-    sizes = materialize(rows.select(F.col(key).alias("key"), weight.alias("size")).dropna())
-    whole = sizes.agg(F.sum("size")).first()[0] or 1
-    step = F.lit(min(shard_bytes, math.ceil(whole / min_shards)))
-    placed = running_totals(sizes, ["key", "size"], "size")
-    firsts = placed.groupBy(F.call_function("div", F.col("size_before"), step)).agg(F.min("key"))
-    return sorted({first for _, first in firsts.collect()})[1:]
-
-
-def sort_into_shards(
-    rows: DataFrame, key: str, bounds: Sequence[int], *ties: Column | str
-) -> DataFrame:
-    """Add ``shard`` and give each a partition, sorted by ``key``, nulls first, then by ``ties``."""
-    firsts = number_array(bounds, "bigint")
-    steps = number_array([1 << bit for bit in range(len(bounds).bit_length())][::-1], "int")
-
-    def advance(shard: Column, step: Column) -> Column:
-        return F.when(F.get(firsts, shard + step - 1) <= F.col(key), shard + step).otherwise(shard)
-
-    placed = rows.withColumn("shard", F.aggregate(steps, F.lit(0), advance))
-    return placed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions(key, *ties)
+
+    key: str
+    tie: str
+    firsts: tuple[str, ...]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: str, tie: str, n_bytes: Column, shard_bytes: int
+    ) -> "ShardRanges":
+        """One range per ``shard_bytes``, and :data:`MIN_SHARDS` where the rows allow it.
+
+        Spark's own range partitioning samples its bounds and counts rows. These come from exact
+        running totals of the sizes, so they are the same in every run.
+        """
+        weight = F.coalesce(n_bytes, F.lit(0)) + ROW_BYTES
+        sizes = materialize(rows.select(*_position(key, tie), weight.alias("size")))
+        whole = sizes.agg(F.sum("size")).first()[0] or 1
+        step = F.lit(min(shard_bytes, math.ceil(whole / MIN_SHARDS)))
+        placed = running_totals(sizes, ["key", "tie", "size"], "size")
+        starts = placed.groupBy(F.call_function("div", F.col("size_before"), step)).agg(
+            F.to_json(F.min(F.struct("key", "tie")))
+        )
+        firsts = dict.fromkeys(first for _, first in sorted(starts.collect()))
+        return cls(key, tie, tuple(firsts)[1:])
+
+    def sort(self, rows: DataFrame, *more_ties: Column) -> DataFrame:
+        """Add ``shard`` and give each a partition, sorted by key, whole tie and ``more_ties``."""
+        listed = F.lit(f"[{','.join(self.firsts)}]")
+        firsts = F.from_json(listed, "array<struct<key: long, tie: binary>>")
+        steps = [1 << bit for bit in reversed(range(len(self.firsts).bit_length()))]
+
+        def search(position: Column) -> Column:
+            def advance(shard: Column, step: Column) -> Column:
+                reached = F.get(firsts, shard + step - 1) <= position
+                return F.when(reached, shard + step).otherwise(shard)
+
+            return F.aggregate(number_array(steps, "int"), F.lit(0), advance)
+
+        placed = rows.withColumn("shard", let(F.struct(*_position(self.key, self.tie)), search))
+        placed = placed.repartitionById(len(self.firsts) + 1, "shard")
+        return placed.sortWithinPartitions(self.key, self.tie, *more_ties)
+
+
+def _position(key: str, tie: str) -> tuple[Column, Column]:
+    leading = F.substring(F.col(tie).cast("binary"), 1, _TIE_BYTES)
+    return F.col(key).alias("key"), leading.alias("tie")
 
 
 def task_per_shard(manifest: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from shelfwise.llm.batches import bounded_ranges, offsets_of, slices
 from shelfwise.llm.columns import text_or_empty
 from shelfwise.llm.elias_fano import EliasFano
 from shelfwise.llm.json_tokenizer import JsonTokenizer
-from shelfwise.llm.shard_files import ShardFolder, shard_bounds, sort_into_shards, task_per_shard
+from shelfwise.llm.shard_files import ShardFolder, ShardRanges, task_per_shard
 from shelfwise.operators.ranking import running_totals
 from shelfwise.sources.store import Store, Version
 
@@ -61,7 +61,7 @@ def write_token_files(
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
 
     texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
-    bounds = shard_bounds(texts, "doc_id", F.octet_length("text"), shard_bytes)
+    ranges = ShardRanges.of(texts, "doc_id", "text", F.octet_length("text"), shard_bytes)
     with Store(docs.sparkSession, output_dir).new_version() as version:
         folder = ShardFolder(docs.sparkSession, version.path("tokens"))
 
@@ -86,7 +86,7 @@ def write_token_files(
                 {"shard": first["shard"][:1], "n_docs": [len(doc_ids)], "n_ids": boundaries[-1:]}
             )
 
-        shards = sort_into_shards(texts, "doc_id", bounds, "text")
+        shards = ranges.sort(texts)
         version.write("manifest", shards.mapInArrow(write, "shard int, n_docs long, n_ids long"))
     return version
 

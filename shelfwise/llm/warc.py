@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfwise.llm import warc_records as records
 from shelfwise.llm.batches import ROW_BYTES, SLICE_BYTES, slices
 from shelfwise.llm.columns import text_or_empty
-from shelfwise.llm.shard_files import ShardFolder, shard_bounds, sort_into_shards, task_per_shard
+from shelfwise.llm.shard_files import ShardFolder, ShardRanges, task_per_shard
 from shelfwise.operators.joins import skew_join
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.store import Store, Version
@@ -80,12 +80,11 @@ def write_warc(
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
     sizes = F.octet_length("payload").alias("n_bytes")
     outlines = materialize(pages.select("page_id", "url", "digest", sizes))
-    bounds = shard_bounds(outlines, "page_id", F.col("n_bytes"), options.shard_bytes)
+    ranges = ShardRanges.of(outlines, "page_id", "digest", F.col("n_bytes"), options.shard_bytes)
 
     # Sorting a note in front of each revisiting page spares the payloads a join.
     notes = _revisit_notes(outlines.where(F.col("n_bytes") >= options.min_revisit_bytes))
     rows = pages.unionByName(notes, allowMissingColumns=True)
-    ties = ["digest", F.col("payload").isNotNull(), F.col("url").desc()]
     with Store(pages.sparkSession, output_dir).new_version() as version:
         folder = ShardFolder(pages.sparkSession, version.path("archives"))
 
@@ -95,7 +94,7 @@ def write_warc(
                 files = _roll_files(folder, shard, _page_records(own, options), options)
                 yield pa.RecordBatch.from_pylist(list(files), _MANIFEST)
 
-        shards = sort_into_shards(rows, "page_id", bounds, *ties)
+        shards = ranges.sort(rows, F.col("payload").isNotNull(), F.col("url").desc())
         version.write("manifest", shards.mapInArrow(write, from_arrow_schema(_MANIFEST)))
     return version
 

@@ -130,3 +130,13 @@ def test_the_job_reports_every_page(spark, small_tables):
     pages = read_input(spark, small_tables, "pages").collect()
     found = jobs.warc_export(spark, small_tables).select(REPORTED)
     assert rows_of(found) == list(expected_records(pages))
+
+
+def test_pages_without_an_id_are_spread_over_shards(spark):
+    rows = [(None if n % 3 else n, f"page/{n}", f"<p>{n % 200}</p>") for n in range(600)]
+    version = write_warc(literal_table(spark, rows, SCHEMA))
+    assert max(row.n_records for row in version.read("manifest").collect()) < 90
+    holders = {html: page_id for page_id, _, html in rows if page_id is not None}
+    expected = [(url, holders[html] if page_id is None else None) for page_id, url, html in rows]
+    found = read_warc(version).select("url", "refers_to").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
