@@ -28,7 +28,7 @@ _OPAQUE = re.compile("map<|variant")
 def shuffle_into_shards(
     rows: DataFrame,
     n_shards: int,
-    identity: Sequence[str] = ("doc_id",),
+    identity: Sequence[str] | None = None,
     seed: int = DEFAULT_SEED,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -37,8 +37,10 @@ def shuffle_into_shards(
     Shard sizes are at most one apart, the larger ones first. Each partition of the result holds
     consecutive slots of one shard in order, ready to be written.
 
-    The ``identity`` columns, which may be null, seed a row's draws. Rows that are equal in all of
-    them get slots of their own but tend to share a shard, so include whatever tells copies apart.
+    A row's draws are seeded by all its columns but maps and variants, so missing and repeated ids
+    are spread like any others. Naming a unique ``identity`` instead spares one reading of the other
+    columns. Rows with equal seeds get slots of their own, but pass through one task and tend to
+    share a shard, so number wholly equal copies first.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -49,12 +51,15 @@ def shuffle_into_shards(
         [_even_split(size, cells_per_shard) for size in _even_split(n_rows, n_shards)]
     )
 
-    draw = F.xxhash64(F.lit(seed), F.lit("send"), *identity)
-    block = F.pmod(F.xxhash64(draw), F.lit(n_tasks)).cast("int")
-    blocked = rows.select(F.struct("*").alias("row"), block.alias("block"), draw.alias("draw"))
-    # Rows with equal draws must be in the same order when a lost task's block is sorted again.
-    hashable = (F.col("row")[name] for name, kind in rows.dtypes if not _OPAQUE.search(kind))
-    blocked = blocked.withColumn("draw", F.struct("draw", F.xxhash64(*hashable)))
+    content = [F.col("row")[name] for name, kind in rows.dtypes if not _OPAQUE.search(kind)]
+    seeds = [F.col("row")[name] for name in identity] if identity else content
+    draw = F.xxhash64(F.lit(seed), F.lit("send"), *seeds)
+    blocked = rows.select(F.struct("*").alias("row")).select(
+        "row",
+        F.pmod(F.xxhash64(draw), F.lit(n_tasks)).cast("int").alias("block"),
+        # Rows with equal draws must be in the same order when a lost task's block is sorted again.
+        F.struct(draw, F.xxhash64(*content)).alias("draw"),
+    )
     block_sizes = np.zeros(n_tasks, np.int64)
     for number, size in blocked.groupBy("block").count().collect():
         block_sizes[number] = size

@@ -67,3 +67,10 @@ def test_the_job_delivers_every_text(spark, small_tables):
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in contents]
     assert [row[:4] for row in found] == sorted(expected)
     assert sorted(row[4:6] for row in found) == all_places(len(docs), 40)
+
+
+def test_rows_with_a_missing_or_frequent_id_are_mixed_like_the_others(spark):
+    rows = [([None, 7, n][n % 3], f"text {n}") for n in range(1_200)]
+    placed = shuffle_into_shards(documents(spark, rows), 4)
+    counts = Counter((row.doc_id, row.shard) for row in placed.collect())
+    assert all(70 < counts[doc_id, shard] < 130 for doc_id in (None, 7) for shard in range(4))
