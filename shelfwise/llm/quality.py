@@ -78,7 +78,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     measured = docs.select(F.struct("*").alias("row"), row_key, statistics)
 
     lines = docs.select(row_key, F.xxhash64(host).alias("host"), text.alias("text"))
-    judged = measured.join(_boilerplate(lines, rules), "row_key", "left")
+    judged = skew_join(measured, _boilerplate(lines, rules), "row_key", "left")
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
