@@ -2,11 +2,15 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from shelfwise.session import settings
 
 SLICE_BYTES = 4 << 20
 CACHE_BYTES = 64 << 20
@@ -20,6 +24,14 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 
+def slice_sized_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions of a block hand texts to Python a slice at a time.
+
+    Spark's own batches are sixteen times as large, and both sides hold several copies of one.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import bounded_ranges, offsets_of, slices
+from shelfwise.llm.batches import bounded_ranges, offsets_of, slice_sized_batches, slices
 from shelfwise.llm.columns import text_or_empty
 from shelfwise.llm.elias_fano import EliasFano
 from shelfwise.llm.json_tokenizer import JsonTokenizer
@@ -86,8 +86,9 @@ def write_token_files(
                 {"shard": first["shard"][:1], "n_docs": [len(doc_ids)], "n_ids": boundaries[-1:]}
             )
 
-        shards = ranges.sort(texts)
-        version.write("manifest", shards.mapInArrow(write, "shard int, n_docs long, n_ids long"))
+        manifest = ranges.sort(texts).mapInArrow(write, "shard int, n_docs long, n_ids long")
+        with slice_sized_batches(docs.sparkSession):
+            version.write("manifest", manifest)
     return version
 
 
