@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import DEFAULT_SEED
+from shelfwise.llm.copies import number_copies
 
 ROWS_PER_TASK = 100_000
 
@@ -39,8 +40,8 @@ def shuffle_into_shards(
 
     A row's draws are seeded by all its columns but maps and variants, so missing and repeated ids
     are spread like any others. Naming a unique ``identity`` instead spares one reading of the other
-    columns. Rows with equal seeds get slots of their own, but pass through one task and tend to
-    share a shard, so number wholly equal copies first.
+    columns. Wholly equal rows are placed independently of each other, and where they would crowd
+    a block they are numbered and dealt out again.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
@@ -54,27 +55,26 @@ def shuffle_into_shards(
     content = [F.col("row")[name] for name, kind in rows.dtypes if not _OPAQUE.search(kind)]
     seeds = [F.col("row")[name] for name in identity] if identity else content
     draw = F.xxhash64(F.lit(seed), F.lit("send"), *seeds)
-    blocked = rows.select(F.struct("*").alias("row")).select(
+    drawn = rows.select(F.struct("*").alias("row")).select(
         "row",
-        F.pmod(F.xxhash64(draw), F.lit(n_tasks)).cast("int").alias("block"),
         # Rows with equal draws must be in the same order when a lost task's block is sorted again.
-        F.struct(draw, F.xxhash64(*content)).alias("draw"),
+        F.struct(draw.alias("seeded"), F.xxhash64(*content).alias("content")).alias("draw"),
     )
-    block_sizes = np.zeros(n_tasks, np.int64)
-    for number, size in blocked.groupBy("block").count().collect():
-        block_sizes[number] = size
+    blocked, block_sizes = _deal(drawn, n_tasks)
+    if crowded := np.flatnonzero(block_sizes > 2 * rows_per_task).tolist():
+        blocked, block_sizes = _deal(_redraw(blocked, F.col("block").isin(crowded)), n_tasks)
 
     @F.arrow_udf("int")
     def cell_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        ends = {}
+        routes = {}
         for blocks, places in batches:
             blocks, places = blocks.to_numpy(), places.to_numpy()
             cells = np.empty(len(blocks), np.int32)
             for number in np.unique(blocks).tolist():
-                if number not in ends:
-                    ends[number] = matrix_row(number, block_sizes, cell_sizes, seed).cumsum()
+                if number not in routes:
+                    routes[number] = _routes(number, block_sizes, cell_sizes, seed)
                 own = blocks == number
-                cells[own] = np.searchsorted(ends[number], places[own], side="right")
+                cells[own] = routes[number][places[own]]
             yield pa.array(cells)
 
     addressed = _permute(blocked, "block", n_tasks).select(
@@ -130,6 +130,29 @@ def draw_hypergeometric(generator: np.random.Generator, pool: np.ndarray, n: int
     return drawn
 
 
+def _deal(drawn: DataFrame, n_blocks: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows with the ``block`` of their ``draw``, and the size of every block."""
+    block = F.pmod(F.xxhash64("draw.seeded"), F.lit(n_blocks)).cast("int")
+    blocked, sizes = drawn.withColumn("block", block), np.zeros(n_blocks, np.int64)
+    for number, size in blocked.groupBy("block").count().collect():
+        sizes[number] = size
+    return blocked, sizes
+
+
+def _redraw(blocked: DataFrame, crowded: Column) -> DataFrame:
+    """The same rows, with a draw of its own for every crowded one."""
+    own = F.col("draw").withField("seeded", F.xxhash64("draw", "copy")).alias("draw")
+    redrawn = number_copies(blocked.where(crowded)).select("row", own)
+    return blocked.where(~crowded).select("row", "draw").union(redrawn)
+
+
+def _routes(block: int, block_sizes: np.ndarray, cell_sizes: np.ndarray, seed: int) -> np.ndarray:
+    """The cell for each place in a block: its row of the matrix, spelled out and permuted."""
+    counts = matrix_row(block, block_sizes, cell_sizes, seed)
+    generator = np.random.default_rng([seed % 2**64, block, block])
+    return generator.permutation(np.arange(len(counts), dtype=np.int32).repeat(counts))
+
+
 def _permute(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
     """Give each part a task, and its rows a ``place`` from 0 in the order of their ``draw``."""
     place = F.row_number().over(Window.partitionBy(part).orderBy("draw")) - 1
