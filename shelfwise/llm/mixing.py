@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.draws import DEFAULT_SEED, uniform_draw
 from shelfwise.llm.columns import number_array, positions, text_or_empty, words
+from shelfwise.llm.copies import number_copies
 from shelfwise.operators.joins import counted_join
 from shelfwise.operators.ranking import number_rows, running_totals
 from shelfwise.sources.scratch import materialize
@@ -49,19 +50,21 @@ def plan_mix(
 
     ``size`` is a whole number, by default the count of words; null counts as 0. Within a source,
     the chance of a further copy follows ``importance``, flattened as far as needed to stay below 1.
-    By default it grows with the logarithm of the size. Rows that are equal in id, source, size and
-    importance are drawn together.
+    By default it grows with the logarithm of the size. The random odds follow from ``doc_id`` and
+    ``text``, so rows with a missing or shared id are drawn separately. Repeated rows share a rank;
+    where the sample ends among them, only as many are taken as it needs.
     """
     size = F.size(words(text_or_empty())) if size is None else size
     # Unlike its field, a struct equals itself in a join when the source is null.
     stratum = F.struct("source").alias("stratum")
     given = F.lit(None) if importance is None else F.greatest(importance, F.lit(1e-6))
+    identity = ["doc_id", "text"] if "text" in docs.columns else ["doc_id"]
     measured = docs.select(
         F.struct("*").alias("row"),
         stratum,
         F.greatest(size, F.lit(0)).cast("long").alias("size"),
         given.cast("double").alias("importance"),
-        uniform_draw(seed, "mix", "doc_id").alias("draw"),
+        uniform_draw(seed, "mix", *identity).alias("draw"),
     ).withColumn("importance", F.coalesce("importance", F.log(F.col("size") + 2)))
 
     units = materialize(measured.drop("row"))
@@ -71,11 +74,14 @@ def plan_mix(
     sources = materialize(sources.join(cuts, "stratum", "left"))
 
     drawn = F.coalesce(_pareto_rank() <= F.col("last_rank"), F.lit(False))
+    sample = counted_join(measured, sources, n_sources, "stratum").withColumn("drawn", drawn)
+    if not sources.where("last_share < 1").isEmpty():
+        sample = _divide_last_ranks(sample)
     added = ["size", "source_size", "target"]
-    return counted_join(measured, sources, n_sources, "stratum").select(
+    return sample.select(
         *(F.col("row")[name].alias(name) for name in docs.drop(*added, "copies").columns),
         *added,
-        (F.col("whole_copies") + drawn.cast("int")).alias("copies"),
+        (F.col("whole_copies") + F.col("drawn").cast("int")).alias("copies"),
     )
 
 
@@ -138,13 +144,32 @@ def _pareto_rank() -> Column:
 
 
 def _last_ranks(units: DataFrame, sources: DataFrame) -> DataFrame:
-    """The rank at which each source's sample comes nearest to its size, unless it is empty."""
+    """The rank at which each source's sample comes nearest to its size, unless it is empty.
+
+    ``last_share`` is the share of the rows of that ``last_rank`` that belong to the sample.
+    """
     wanted = (F.col("fraction") * F.col("source_size")).alias("wanted")
     ranked = units.groupBy("stratum", _pareto_rank().alias("rank"), wanted).agg(
-        F.sum("size").alias("size")
+        F.sum("size").alias("size"), F.count("*").alias("n_rows")
     )
     # NaN sorts after every rank, so these rows bring the total back to 0 for the next source.
-    resets = sources.select("stratum", F.lit(float("nan")), F.lit(None), -F.col("source_size"))
+    resets = sources.select(
+        "stratum", F.lit(float("nan")), F.lit(None), -F.col("source_size"), F.lit(1)
+    )
     placed = running_totals(ranked.union(resets), ["stratum", "rank"], "size")
-    taken = placed.where(F.col("size_before") + F.col("size") / 2 < F.col("wanted"))
-    return taken.groupBy("stratum").agg(F.max("rank").alias("last_rank"))
+    n_rows, lacking = F.col("n_rows"), F.col("wanted") - F.col("size_before")
+    row_size = F.col("size") / n_rows
+    n_taken = F.least(n_rows, F.ceil(F.try_divide(lacking, row_size) - 0.5))
+    taken = placed.where(row_size / 2 < lacking).groupBy("stratum")
+    return taken.agg(
+        F.max("rank").alias("last_rank"), F.max_by(n_taken / n_rows, "rank").alias("last_share")
+    )
+
+
+def _divide_last_ranks(sample: DataFrame) -> DataFrame:
+    """Of the repeated rows among which a source's sample ends, leave only its share ``drawn``."""
+    share = F.col("last_share")
+    divided = ((share < 1) & (_pareto_rank() == F.col("last_rank"))).eqNullSafe(True)
+    needed = F.col("copy") + 0.5 < share * F.col("n_copies")
+    numbered = number_copies(sample.where(divided)).withColumn("drawn", needed)
+    return sample.where(~divided).union(numbered.select(*sample.columns))
