@@ -31,6 +31,8 @@ from shelfwise.sources.scratch import materialize
 
 _SKETCH_SLICE_BYTES = 1 << 19
 _ROUNDING = 1e-9
+# An id may stand for any number of texts, so a text is looked up by its hash as well.
+_TEXT_KEY = ["doc_id", "wording"]
 
 
 @dataclass(frozen=True)
@@ -81,18 +83,21 @@ def near_duplicate_classes(
     with nothing; they give one row, which is kept. Other columns are left out.
     """
     ids = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
-    texts = ids.where(F.col("doc_id").isNotNull())
+    texts = ids.where(F.col("doc_id").isNotNull()).withColumn("wording", F.xxhash64("text"))
     sketches = materialize(_sketch(texts, options))
     distinct = sketches.groupBy("digest", "sketch").agg(
-        F.min("doc_id").alias("doc_id"), F.max("load").alias("load")
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("wording", "doc_id").alias("wording"),
+        F.max("load").alias("load"),
     )
-    search = _Search(texts, materialize(distinct), options)
+    has_repeats = not sketches.groupBy(_TEXT_KEY).count().where("count > 1").isEmpty()
+    search = _Search(texts, has_repeats, materialize(distinct), options)
 
     members = search.bucket_members()
-    spokes = members.select(
-        F.col("first_id").alias("bucket"),
+    spokes = members.where("doc_id != first_id or wording = first_wording").select(
+        F.xxhash64("first_id", "first_wording").alias("bucket"),
         F.lit(0).alias("band"),
-        "doc_id",
+        *_TEXT_KEY,
         "load",
         (F.col("doc_id") == F.col("first_id")).cast("long").alias("part"),
     )
@@ -101,7 +106,8 @@ def near_duplicate_classes(
     roots = connect(links).toDF("doc_id", "root")
     crowded = counted_join(members.where("n_members > 2"), roots, roots.count(), "doc_id", "left")
     part = F.coalesce("root", "doc_id").alias("part")
-    more_links = search.links_across_parts(crowded.select("bucket", "band", "doc_id", "load", part))
+    crowded = crowded.select("bucket", "band", *_TEXT_KEY, "load", part)
+    more_links = search.links_across_parts(crowded)
 
     originals = search.sketches.select("digest", F.col("doc_id").alias("original"))
     copies = skew_join(sketches, originals, "digest").where("doc_id != original")
@@ -142,20 +148,22 @@ def _sketch(texts: DataFrame, options: NearDuplicateOptions) -> DataFrame:
             shingles = Shingles.of(batch["text"], options.shingle_words)
             sketches = [row.tobytes() for row in shingles.sketch(n_registers, options.seed)]
             yield pa.record_batch(
-                [batch["doc_id"], batch["load"], shingles.digests(), sketches],
-                ["doc_id", "load", "digest", "sketch"],
+                [batch["doc_id"], batch["wording"], batch["load"], shingles.digests(), sketches],
+                [*_TEXT_KEY, "load", "digest", "sketch"],
             )
 
     least = F.lit(math.ceil(options.block_bytes / options.block_docs))
     loaded = texts.withColumn("load", F.greatest(F.octet_length("text"), least))
-    return loaded.mapInArrow(sketch, "doc_id long, load int, digest binary, sketch binary")
+    schema = "doc_id long, wording long, load int, digest binary, sketch binary"
+    return loaded.mapInArrow(sketch, schema)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The texts of all documents and the sketches of the distinct ones."""
+    """The texts of all rows, whether any row is repeated, and the distinct texts' sketches."""
 
     texts: DataFrame
+    has_repeats: bool
     sketches: DataFrame
     options: NearDuplicateOptions
 
@@ -170,15 +178,17 @@ class _Search:
         bucket = F.shiftleft(band.cast("long"), 64 - band_bits) + F.shiftrightunsigned(
             content, band_bits
         )
-        members = banded.select(bucket.alias("bucket"), "band", "doc_id", "load")
+        members = banded.select(bucket.alias("bucket"), "band", *_TEXT_KEY, "load")
         buckets = members.groupBy("bucket").agg(
             F.count("*").alias("n_members"),
             F.min("doc_id").alias("first_id"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
+            F.min_by("wording", "doc_id").alias("first_wording"),
+            F.bit_xor(F.xxhash64(*_TEXT_KEY)).alias("roster"),
         )
         # Of buckets with the same members only that of the earliest band has pairs of its own.
         shared = buckets.where("n_members > 1").groupBy("roster", "n_members", "first_id")
-        shared = materialize(shared.agg(F.min("bucket").alias("bucket")).drop("roster"))
+        earliest = (F.min(name).alias(name) for name in ("bucket", "first_wording"))
+        shared = materialize(shared.agg(*earliest).drop("roster"))
         return materialize(counted_join(members, shared, shared.count(), "bucket"))
 
     def links_across_parts(self, members: DataFrame) -> DataFrame:
@@ -206,9 +216,10 @@ class _Search:
         tiles = self._tiles(members)
         needed = materialize(tiles.groupBy("bucket", "tile").applyInArrow(screen, tiles.schema))
         texts = counted_join(
-            self.texts, needed.select("doc_id"), needed.count(), "doc_id", "left_semi"
+            self.texts, needed.select(_TEXT_KEY), needed.count(), _TEXT_KEY, "left_semi"
         )
-        filled = needed.join(texts, "doc_id").groupBy("bucket", "tile")
+        texts = texts.dropDuplicates(_TEXT_KEY) if self.has_repeats else texts
+        filled = needed.join(texts, _TEXT_KEY).groupBy("bucket", "tile")
         return materialize(filled.applyInArrow(verify, "doc_id long, other_id long"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
@@ -222,13 +233,13 @@ class _Search:
             n_settled.alias("n_settled"),
         )
         members = skew_join(members, buckets.where("n_open > 0"), "bucket")
-        members = members.join(self.sketches.select("doc_id", "sketch"), "doc_id")
+        members = members.join(self.sketches.select(*_TEXT_KEY, "sketch"), _TEXT_KEY)
 
         n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("doc_id")
         settled = (F.col("part") == F.col("settled_part")) & (n_settled > 0)
         block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
         tiles = with_tiles(members, block, F.when(settled, n_open).otherwise(n_open + n_settled))
-        return tiles.select("bucket", "tile", "side", "band", "part", "doc_id", "sketch")
+        return tiles.select("bucket", "tile", "side", "band", "part", *_TEXT_KEY, "sketch")
 
 
 def _candidates(
