@@ -9,7 +9,6 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import ROW_BYTES
 from shelfwise.llm.columns import let, number_array
+from shelfwise.llm.copies import number_copies
+from shelfwise.operators.joins import counted_join
 from shelfwise.operators.ranking import running_totals
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.scratch import materialize
@@ -27,44 +28,56 @@ MIN_SHARDS = 8
 _TIE_BYTES = 12
 
 
-@dataclass(frozen=True)
 class ShardRanges:
     """Consecutive ranges of a whole-number ``key``, nulls first, each of which makes a shard.
 
-    A range may also end among the rows of one key, by the leading bytes of their ``tie``, so that a
-    frequent or missing key is spread over several shards. ``firsts`` holds, as JSON, where every
-    range but the first begins.
+    There is one range per ``shard_bytes``, and :data:`MIN_SHARDS` where the rows allow it. Spark's
+    own range partitioning samples its bounds and counts rows. These come from exact running totals
+    of the sizes, so they are the same in every run.
+
+    A range may also end among the rows of one key, by the leading bytes of their ``tie``. Rows that
+    agree in those too, and would overfill a shard, are divided by their :meth:`spread`.
     """
 
-    key: str
-    tie: str
-    firsts: tuple[str, ...]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, key: str, tie: str, n_bytes: Column, shard_bytes: int
-    ) -> "ShardRanges":
-        """One range per ``shard_bytes``, and :data:`MIN_SHARDS` where the rows allow it.
-
-        Spark's own range partitioning samples its bounds and counts rows. These come from exact
-        running totals of the sizes, so they are the same in every run.
-        """
-        weight = F.coalesce(n_bytes, F.lit(0)) + ROW_BYTES
-        sizes = materialize(rows.select(*_position(key, tie), weight.alias("size")))
-        whole = sizes.agg(F.sum("size")).first()[0] or 1
-        step = F.lit(min(shard_bytes, math.ceil(whole / MIN_SHARDS)))
-        placed = running_totals(sizes, ["key", "tie", "size"], "size")
-        starts = placed.groupBy(F.call_function("div", F.col("size_before"), step)).agg(
-            F.to_json(F.min(F.struct("key", "tie")))
+    def __init__(
+        self, rows: DataFrame, key: str, tie: str, content: str, n_bytes: Column, shard_bytes: int
+    ) -> None:
+        self._order, self._content = [key, tie, "spread"], content
+        leading = F.substring(F.col(tie).cast("binary"), 1, _TIE_BYTES)
+        self._position = F.struct(F.col(key).alias("key"), leading.alias("tie"), "spread")
+        self._crowded, self._n_crowded = None, 0
+
+        sizes, tied_size = self._sizes(rows, n_bytes), F.when(F.col("n_rows") > 1, F.col("size"))
+        whole, most_tied = sizes.agg(F.sum("size"), F.max(tied_size)).first()
+        step = min(shard_bytes, math.ceil((whole or 1) / MIN_SHARDS))
+        if (most_tied or 0) > step:
+            self._crowded = sizes.where(tied_size > step).select("position")
+            self._n_crowded = self._crowded.count()
+            sizes = self._sizes(rows, n_bytes)
+
+        placed = running_totals(sizes, ["position"], "size")
+        starts = placed.groupBy(F.call_function("div", F.col("size_before"), F.lit(step)))
+        starts = starts.agg(F.to_json(F.min("position")))
+        self._firsts = [first for _, first in sorted(starts.collect())][1:]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add ``spread``: 0, or for crowded rows a hash of their ``content`` and copy number."""
+        rows = rows.withColumn("spread", F.lit(0).cast("long"))
+        if not self._n_crowded:
+            return rows
+        placed = rows.withColumn("position", self._position)
+        ordinary, crowded = (
+            counted_join(placed, self._crowded, self._n_crowded, "position", how).drop("position")
+            for how in ("left_anti", "left_semi")
         )
-        firsts = dict.fromkeys(first for _, first in sorted(starts.collect()))
-        return cls(key, tie, tuple(firsts)[1:])
+        numbered = number_copies(crowded).withColumn("spread", F.xxhash64(self._content, "copy"))
+        return ordinary.union(numbered.select(ordinary.columns))
 
     def sort(self, rows: DataFrame, *more_ties: Column) -> DataFrame:
-        """Add ``shard`` and give each a partition, sorted by key, whole tie and ``more_ties``."""
-        listed = F.lit(f"[{','.join(self.firsts)}]")
-        firsts = F.from_json(listed, "array<struct<key: long, tie: binary>>")
-        steps = [1 << bit for bit in reversed(range(len(self.firsts).bit_length()))]
+        """Add ``shard`` to spread rows and give each a partition, sorted by key, tie and spread."""
+        listed = F.lit(f"[{','.join(self._firsts)}]")
+        firsts = F.from_json(listed, "array<struct<key: long, tie: binary, spread: long>>")
+        steps = [1 << bit for bit in reversed(range(len(self._firsts).bit_length()))]
 
         def search(position: Column) -> Column:
             def advance(shard: Column, step: Column) -> Column:
@@ -73,14 +86,14 @@ class ShardRanges:
 
             return F.aggregate(number_array(steps, "int"), F.lit(0), advance)
 
-        placed = rows.withColumn("shard", let(F.struct(*_position(self.key, self.tie)), search))
-        placed = placed.repartitionById(len(self.firsts) + 1, "shard")
-        return placed.sortWithinPartitions(self.key, self.tie, *more_ties)
-
+        placed = rows.withColumn("shard", let(self._position, search))
+        placed = placed.repartitionById(len(self._firsts) + 1, "shard")
+        return placed.sortWithinPartitions(*self._order, *more_ties)
 
-def _position(key: str, tie: str) -> tuple[Column, Column]:
-    leading = F.substring(F.col(tie).cast("binary"), 1, _TIE_BYTES)
-    return F.col(key).alias("key"), leading.alias("tie")
+    def _sizes(self, rows: DataFrame, n_bytes: Column) -> DataFrame:
+        size = F.sum(F.coalesce(n_bytes, F.lit(0)) + ROW_BYTES).alias("size")
+        positions = self.spread(rows).groupBy(self._position.alias("position"))
+        return materialize(positions.agg(size, F.count("*").alias("n_rows")))
 
 
 def task_per_shard(manifest: DataFrame) -> DataFrame:

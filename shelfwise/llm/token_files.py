@@ -52,8 +52,8 @@ def write_token_files(
     shard is then encoded only once. A shard holds about ``shard_bytes`` of text.
 
     A null text is written like an empty one, as ``end_id`` alone. Rows without a ``doc_id`` come
-    first, rows that share one are all written in the order of their texts, and other columns are
-    left out.
+    first. Rows that share one are all written, in the order of their texts unless more than a shard
+    of them also begin alike. Other columns are left out.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
@@ -61,7 +61,7 @@ def write_token_files(
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
 
     texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
-    ranges = ShardRanges.of(texts, "doc_id", "text", F.octet_length("text"), shard_bytes)
+    ranges = ShardRanges(texts, "doc_id", "text", "text", F.octet_length("text"), shard_bytes)
     with Store(docs.sparkSession, output_dir).new_version() as version:
         folder = ShardFolder(docs.sparkSession, version.path("tokens"))
 
@@ -86,7 +86,8 @@ def write_token_files(
                 {"shard": first["shard"][:1], "n_docs": [len(doc_ids)], "n_ids": boundaries[-1:]}
             )
 
-        manifest = ranges.sort(texts).mapInArrow(write, "shard int, n_docs long, n_ids long")
+        shards = ranges.sort(ranges.spread(texts))
+        manifest = shards.mapInArrow(write, "shard int, n_docs long, n_ids long")
         with slice_sized_batches(docs.sparkSession):
             version.write("manifest", manifest)
     return version

@@ -25,6 +25,7 @@ from shelfwise.operators.joins import skew_join
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.store import Store, Version
 
+_PLACE = ("page_id", "digest", "spread")
 _MANIFEST = pa.schema(
     {
         "shard": pa.int32(),
@@ -80,11 +81,12 @@ def write_warc(
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
     sizes = F.octet_length("payload").alias("n_bytes")
     outlines = materialize(pages.select("page_id", "url", "digest", sizes))
-    ranges = ShardRanges.of(outlines, "page_id", "digest", F.col("n_bytes"), options.shard_bytes)
+    n_bytes = F.col("n_bytes")
+    ranges = ShardRanges(outlines, "page_id", "digest", "url", n_bytes, options.shard_bytes)
 
     # Sorting a note in front of each revisiting page spares the payloads a join.
-    notes = _revisit_notes(outlines.where(F.col("n_bytes") >= options.min_revisit_bytes))
-    rows = pages.unionByName(notes, allowMissingColumns=True)
+    notes = _revisit_notes(ranges.spread(outlines).where(n_bytes >= options.min_revisit_bytes))
+    rows = ranges.spread(pages).unionByName(notes, allowMissingColumns=True)
     with Store(pages.sparkSession, output_dir).new_version() as version:
         folder = ShardFolder(pages.sparkSession, version.path("archives"))
 
@@ -124,18 +126,18 @@ def read_warc(version: Version, with_payloads: bool = True) -> DataFrame:
 
 
 def _revisit_notes(outlines: DataFrame) -> DataFrame:
-    """Each page whose payload is stored under another id, with that ``original``."""
+    """Each page whose payload is stored under another id or spread, with that ``original``."""
     shared = outlines.groupBy("digest").agg(
-        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_pages")
+        F.max(F.struct("page_id", "spread", "url")).alias("original"), F.count("*").alias("n_pages")
     )
     notes = skew_join(outlines, shared.where(F.col("n_pages") > 1), "digest")
-    notes = notes.where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
-    return notes.select("page_id", "digest", "original")
+    notes = notes.where("not (page_id <=> original.page_id and spread = original.spread)")
+    return notes.select(*_PLACE, "original")
 
 
 def _page_records(rows: Iterable[dict], options: WarcOptions) -> Iterator[bytes]:
-    for (page_id, digest), alike in groupby(rows, itemgetter("page_id", "digest")):
-        digest, original, repeats = records.base32(digest), None, count()
+    for (page_id, digest, spread), alike in groupby(rows, itemgetter(*_PLACE)):
+        digest, original, repeats = records.base32(digest), None, count(spread)
         for row in alike:
             if (payload := row["payload"]) is None:
                 original = row["original"]
@@ -151,9 +153,10 @@ def _page_records(rows: Iterable[dict], options: WarcOptions) -> Iterator[bytes]
             }
             block = records.http_head(len(payload))
             if original:
+                response_id = records.record_id(original["page_id"], digest, original["spread"])
                 fields |= {
                     "WARC-Profile": records.REVISIT_PROFILE,
-                    "WARC-Refers-To": records.record_id(original["page_id"], digest, 0),
+                    "WARC-Refers-To": response_id,
                     "WARC-Refers-To-Target-URI": records.target_uri(original["url"]),
                     "WARC-Refers-To-Date": options.date,
                     "WARC-Refers-To-Page-ID": original["page_id"],

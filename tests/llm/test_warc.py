@@ -140,3 +140,17 @@ def test_pages_without_an_id_are_spread_over_shards(spark):
     expected = [(url, holders[html] if page_id is None else None) for page_id, url, html in rows]
     found = read_warc(version).select("url", "refers_to").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_pages_equal_in_id_and_payload_are_spread_and_stored_once(spark):
+    rows = [(999, "same", "repeated")] * 200 + [(None, f"gone/{n}", None) for n in range(200)]
+    rows += [(n, f"page/{n}", "repeated" if n < 9 else f"<p>{n}</p>") for n in range(200)]
+    version = write_warc(literal_table(spark, rows, SCHEMA))
+    assert max(row.n_records for row in version.read("manifest").collect()) < 90
+    archives = io.BytesIO(b"".join(files_of(version).values()))
+    heads = {head["WARC-Record-ID"]: head for _, head, _ in warc_records.read_records(archives)}
+    urls = [head["WARC-Target-URI"] for head in heads.values() if head["WARC-Type"] != "warcinfo"]
+    assert sorted(urls) == sorted(url for _, url, _ in rows)
+    revisited = [heads[head["WARC-Refers-To"]] for head in heads.values() if "WARC-Profile" in head]
+    found = Counter((head["WARC-Type"], head.get("WARC-Page-ID")) for head in revisited)
+    assert found == {("response", "999"): 208, ("response", None): 199}
