@@ -70,6 +70,37 @@ def prevailing(words):
     ]
 
 
+def some_wording(pattern, rng):
+    """A random text that a rule's pattern matches."""
+
+    def choose(group):
+        least, most = {"": (1, 1), "?": (0, 1), "+": (1, 2)}.get(group[2]) or group.group(3, 4)
+        return "".join(rng.choices(group[1].split("|"), k=rng.randint(int(least), int(most))))
+
+    text = pattern.replace("[^ ]+", "any").replace("[a-z]*", "s").replace("[1-4]", "[1234]")
+    text = re.sub(r"([\w ])\?", lambda optional: optional[1] * rng.randint(0, 1), text)
+    text = re.sub(r"\[(.*?)]", lambda letters: rng.choice(letters[1]), text)
+    while "(" in text:
+        text = re.sub(r"\(\?:([^()]*)\)(\{(\d+),(\d+)}|[?+]?)", choose, text)
+    return text
+
+
+def test_no_keyword_hides_a_match_of_its_rule():
+    rng = random.Random(2)
+    for rule in RULES:
+        for wording in {some_wording(rule.pattern, rng) for _ in range(60)}:
+            assert re.fullmatch(rule.pattern, wording)
+            assert set(rule.keywords) <= set(wording.split()), (rule, wording)
+
+
+def test_every_rule_gives_its_own_label(spark):
+    rng = random.Random(3)
+    cases = {some_wording(rule.pattern, rng): rule.label for rule in RULES * 5}
+    scanned = scan_licenses(documents(spark, enumerate(cases))).collect()
+    found = {row.text: {found.label for found in row.detections} for row in scanned}
+    assert found == {wording: {label} - {None} for wording, label in cases.items()}
+
+
 def test_there_are_hundreds_of_rules_that_name_their_keywords():
     assert len({rule.pattern for rule in RULES}) == len(RULES) > 250
     for rule in RULES:
