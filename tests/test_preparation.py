@@ -121,9 +121,10 @@ def test_merges_survive_reordering_replays_and_stops(spark, odd_tables, tmp_path
         table.merge(early.where(F.raise_error("stopped").isNull()))
     assert_same_rows(table.read(), before)
 
-    table.log.compact()
+    table.log.merge_every = 2
     for batch in (early, late, early):
         table.merge(batch)
+    assert table.log.superseded()
     assert_same_rows(table.read(), query(odd_tables, loading_sql.RATINGS_UPSERT))
 
 
