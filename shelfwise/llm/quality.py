@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import WORD, let, positions, text_or_empty, total, words
-from shelfwise.operators.joins import skew_join
+from shelfwise.llm.copy_groups import near_copy_groups
+from shelfwise.operators.joins import counted_join, skew_join
 from shelfwise.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -24,8 +25,13 @@ class QualityRules:
     """When a document fails by itself, when a line is boilerplate, and when too little is left.
 
     A line is boilerplate on a host if more than ``min_line_docs`` of its different texts hold it,
-    and also more than ``max_line_share`` of them or more than ``max_line_docs``. Copies of a text
-    count once, so that being copied does not make a document boilerplate.
+    however large the host. A line of fewer than ``long_line_chars`` letters and numbers can recur
+    by chance, so it must also be in more than ``max_line_share`` of them or in more than
+    ``max_line_docs``.
+
+    Copies of a text count once, and so do near copies from ``copy_similarity`` on, so that being
+    copied does not make a document boilerplate. Where other texts repeat their lines too, the first
+    near copy that passes by itself is not depleted: it loses only its most widespread lines.
     """
 
     min_words: int = 50
@@ -34,6 +40,8 @@ class QualityRules:
     max_line_share: float = 0.01
     max_line_docs: int = 100_000
     max_removed_share: float = 0.7
+    long_line_chars: int = 20
+    copy_similarity: float = 0.8
 
 
 def assess_quality(
@@ -79,10 +87,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
 
     lines = docs.select(row_key, F.xxhash64(host).alias("host"), text.alias("text"))
     judged = skew_join(measured, _boilerplate(lines, rules), "row_key", "left")
-    n_words = F.col("n_words")
-    failed = (n_words < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    )
+    failed = _fails(F.col("n_words"), F.col("n_repeat_words"), rules)
     removed = F.coalesce("removed", F.array())
     share = total(removed["n_chars"]) / (F.col("text_chars") + 1)
     cleaned = _without_lines(F.col("row.text"), removed["line_no"])
@@ -96,30 +101,62 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     )
 
 
+def _fails(n_words: Column, n_repeat_words: Column, rules: QualityRules) -> Column:
+    return (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
+
+
 def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """For each ``row_key`` with boilerplate, the number and length of the ``removed`` lines."""
-    lines = docs.select(
-        "row_key", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
+    # A generator keeps the text from being measured again for each of its lines.
+    lines = docs.select("*", F.explode(F.array(F.length("text") + 1)).alias("all_chars"))
+    lines = lines.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     normalised = F.lower(F.regexp_replace("line", r"[^\p{L}\p{M}\p{N}]+", ""))
+    lines = lines.withColumn("normalised", F.regexp_replace(normalised, "[0-9]+", "0"))
     lines = materialize(
         lines.select(
             "row_key",
             "host",
             "line_no",
+            "all_chars",
             (F.length("line") + 1).alias("n_chars"),
-            F.xxhash64(F.regexp_replace(normalised, "[0-9]+", "0")).alias("line_hash"),
+            F.xxhash64("normalised").alias("line_hash"),
+            (F.length("normalised") >= rules.long_line_chars).alias("is_long"),
         )
     ).where(F.col("line_hash") != F.xxhash64(F.lit("")))
 
-    n_texts, n_docs = F.count_distinct("row_key.content"), F.col("n_docs")
-    hosts = lines.groupBy("host").agg(n_texts.alias("host_docs"))
-    repeated = lines.groupBy("host", "line_hash").agg(n_texts.alias("n_docs"))
+    def fails(all_words: Column) -> Column:
+        return _fails(F.size(all_words), _words_in_repeats(all_words), rules)
+
+    texts = docs.select("row_key.*", "host", "text")
+    groups = near_copy_groups(texts, rules.copy_similarity, let(words(F.col("text")), fails))
+    lines = lines.withColumn("content", F.col("row_key.content"))
+    lines = counted_join(lines, groups, groups.count(), "content", "left")
+
+    n_groups, n_docs = F.count_distinct(F.coalesce("group", "content")), F.col("n_docs")
+    hosts = lines.groupBy("host").agg(n_groups.alias("host_docs"))
+    repeated = lines.groupBy("host", "line_hash", "is_long").agg(n_groups.alias("n_docs"))
     repeated = skew_join(repeated.where(n_docs > rules.min_line_docs), hosts, "host")
     limit = F.least(rules.max_line_share * F.col("host_docs"), F.lit(rules.max_line_docs))
-    removed = skew_join(lines, repeated.where(n_docs > limit), ["host", "line_hash"], "left_semi")
-    return removed.groupBy("row_key").agg(
-        F.collect_set(F.struct("line_no", "n_chars")).alias("removed")
+    repeated = repeated.where(F.col("is_long") | (n_docs > limit))
+    removed = skew_join(lines, repeated.drop("is_long"), ["host", "line_hash"])
+    removed = removed.groupBy("row_key", "all_chars", "leads").agg(
+        F.collect_set(F.struct("line_no", "n_chars", "n_docs")).alias("removed")
+    )
+    found = F.col("removed")
+    depleted = total(found["n_chars"]) / F.col("all_chars") > rules.max_removed_share
+    spared = F.when(F.col("leads") & depleted, _most_widespread(found, rules.max_removed_share))
+    return removed.select("row_key", spared.otherwise(found).alias("removed"))
+
+
+def _most_widespread(lines: Column, share: float) -> Column:
+    """The lines whose ``n_docs`` exceeds its mean per character divided by ``share``.
+
+    By Markov's inequality they hold less than that share of the characters.
+    """
+    weighted = total(F.transform(lines, lambda line: line["n_docs"] * line["n_chars"]))
+    return let(
+        weighted / total(lines["n_chars"]),
+        lambda mean: F.filter(lines, lambda line: line["n_docs"] * share > mean),
     )
 
 

@@ -33,6 +33,16 @@ def measured(row):
     return tuple(row[name] for name in (*STATISTICS, "base_failed"))
 
 
+def paragraphs(rng, n_lines):
+    return "\n".join(prose(rng, 15) for _ in range(n_lines))
+
+
+def reworded(rng, text):
+    words = text.split(" ")
+    words.insert(rng.randrange(len(words)), prose(rng, 1))
+    return " ".join(words)
+
+
 def test_statistics_equal_brute_force(spark):
     rng = random.Random(1)
     parts = ["a ", "b ", "c\n", "é🌙 ", "\n", " ", "\r\n", "#|", "\x0b", "\u00a0"]
@@ -74,6 +84,39 @@ def test_the_limit_grows_with_the_host_up_to_a_fixed_count(spark):
         assert assessed.groupBy().sum("n_removed_lines").first()[0] == n_removed
 
 
+def test_a_long_line_goes_on_a_large_host_and_near_copies_stay_whole(spark):
+    rng = random.Random(4)
+    passage, quote = prose(rng, 12), prose(rng, 12)
+    clean = [prose(rng, 60) + f"\n{quote}" * (n < 4) + "\nYes." * (n < 9) for n in range(2_000)]
+    for n_copies, n_lines in ((6, 20), (12, 6), (60, 20)):
+        original = paragraphs(rng, n_lines)
+        clean += [reworded(rng, original) for _ in range(n_copies)]
+    holders = {*range(5), *range(2_000, 2_006)}
+    rows = [(n, text + f"\n{passage}" * (n in holders), "a") for n, text in enumerate(clean)]
+    found = dict(filter_quality(documents(spark, rows)).select("doc_id", "text").collect())
+    assert [n for n, text in found.items() if passage in text] == []
+    assert [n for n, text in enumerate(clean) if found.get(n) != text] == []
+
+
+def test_one_near_copy_survives_when_other_texts_repeat_its_lines(spark):
+    rng = random.Random(5)
+    original, footer = paragraphs(rng, 20), prose(rng, 8)
+    copies = [f"{original}\n{prose(rng, 2)}" for _ in range(8)]
+    others = [prose(rng, 300) for _ in range(60)]
+    texts = copies + [text + f"\n{original}" * (n < 5) for n, text in enumerate(others)]
+    rows = [(n, f"{text}\n{footer}", "a") for n, text in enumerate(texts)]
+    found = dict(filter_quality(documents(spark, rows)).select("doc_id", "text").collect())
+    assert found == {0: copies[0], **dict(enumerate(others, len(copies)))}
+
+
+def test_the_surviving_near_copy_is_one_that_passes_by_itself(spark):
+    rng = random.Random(6)
+    original = paragraphs(rng, 3)
+    texts = [f"{original}\n{prose(rng, n_words)}" for n_words in (1, 5, *[100] * 5)]
+    kept = filter_quality(documents(spark, enumerate(texts))).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(1, 7))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert filter_quality(documents(spark, [])).count() == 0
 
