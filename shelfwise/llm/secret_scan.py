@@ -1,7 +1,10 @@
 """Finding and masking credentials in texts, with Spark's own functions and without a shuffle.
 
 Three patterns find the well-known forms. Any other long token is a secret of kind ``random`` if a
-:class:`RandomnessModel` finds it much likelier as a random string than as an identifier.
+:class:`RandomnessModel` finds it much likelier as a random string than as an identifier. The words
+of a path or name can outweigh a key among them, so the long parts of a token are scored as well:
+those between slashes, and those between any of ``/``, ``_`` and ``-``. Of nested random strings,
+the widest is reported.
 
 A null text has no secrets and stays null. Rows are treated one by one and keep all their columns.
 """
@@ -22,6 +25,8 @@ MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_KEY = r"[0-9a-f]{16,}"
 LONG_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+PATH_SEGMENT = r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{16,}"
+TOKEN_PART = r"(?<![A-Za-z0-9+])[A-Za-z0-9+]{16,}"
 
 MIN_SCORE = 0.6
 MASK = "[SECRET]"
@@ -73,9 +78,17 @@ def _findings(text: Column, model: RandomnessModel, min_score: float) -> Column:
 
         return F.transform(spans, finding)
 
+    def widest_first(one: Column, other: Column) -> Column:
+        later = one["start"] - other["start"]
+        return F.when(later != 0, later).otherwise(other["end"] - one["end"])
+
     def in_tokens(tokens: Column) -> Column:
         # Both kinds of key lie inside long tokens, which most texts lack.
-        random = F.filter(tokens, lambda span: model.score(span["value"]) >= min_score)
+        parts = (match_spans(text, F.lit(pattern)) for pattern in (PATH_SEGMENT, TOKEN_PART))
+        divided = F.exists(tokens, lambda span: span["value"].rlike("[/_-]"))
+        scored = F.when(divided, F.concat(tokens, *parts)).otherwise(tokens)
+        random = F.filter(scored, lambda span: model.score(span["value"]) >= min_score)
+        random = outermost(F.array_sort(random, widest_first))
         found = F.concat(
             tagged("access", match_spans(text, F.lit(ACCESS_KEY))),
             tagged("hex", match_spans(text, F.lit(HEX_KEY))),

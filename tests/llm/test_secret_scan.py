@@ -7,6 +7,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,34 @@ def test_the_model_adds_a_key_that_no_pattern_knows(spark, model):
     assert masked.text == "call getCustomerAccountBalance with [SECRET], password: [SECRET]"
 
 
+def test_a_key_that_is_found_alone_is_found_among_the_words_of_a_path(spark, model):
+    # The addresses and keys are made up for the test.
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) for _ in range(20)]
+    forms = [
+        "https://example.com/account/password/reset/{0}",
+        "🌙 https://example.com/api/webhooks/{0}/messages/latest",
+        "{0}_customer_account_settings_download_history",
+        "customer-account-settings-{0}-download-history/customer/account/password/reset/{0}",
+    ]
+    cases = [(form.format(key), key) for form in forms for key in keys]
+    divided = [f"{key[:8]}-{key[8:16]}_{key[16:]}" for key in keys]
+    cases += [(forms[0].format(key), key) for key in divided]
+    bare = mask_secrets(documents(spark, enumerate(keys + divided)), model).collect()
+    missed_alone = {row.text for row in bare} & {*keys, *divided}
+    assert len(missed_alone) <= 2
+    cases = [(text, key) for text, key in cases if key not in missed_alone]
+    ordinary = "https://example.com/api/getCustomerAccountBalance/latest-order-history"
+    docs = documents(spark, enumerate([*(text for text, _ in cases), ordinary]))
+    found = dict(find_secrets(docs, model).select("doc_id", "secrets").collect())
+    masked = dict(mask_secrets(docs, model).select("doc_id", "text").collect())
+    assert masked[len(cases)] == ordinary
+    for n, (text, key) in enumerate(cases):
+        for match in re.finditer(key, text):
+            assert sum(s.start <= match.start() and match.end() <= s.end for s in found[n]) == 1
+        assert key[:8] not in masked[n] and key[-8:] not in masked[n]
+
+
 def test_held_out_strings_are_told_apart(spark, model, medium_tables):
     rng = random.Random(2)
     encodings = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
