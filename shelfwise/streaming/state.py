@@ -1,8 +1,10 @@
 """Keyed state that Spark's aggregations cannot express, kept in the stream's state store.
 
-A batch reads and writes the state of the keys that it holds, and nothing else.
+A call into Python costs far more than the step of one key, so keys are hashed into buckets that
+share a call and a row of state. A batch reads and writes the buckets of the keys that it holds.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -10,13 +12,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 # The time, in microseconds, of what was known before the feed began.
 BEFORE_THE_FEED = -(2**63)
 LATEST_FIRST = (("at", "descending"), ("event_id", "descending"))
 
+# Part of the layout of stored state: with another number, a job needs a new output folder.
+STATE_BUCKETS = 32_768
+
 Step = Callable[[tuple | None, Iterator[tuple]], tuple[tuple, tuple | None]]
 
 
@@ -34,22 +40,33 @@ def fold_by_key(
     the new state and perhaps a row of ``output_schema``, which is put behind the key. ``thin_out``
     drops the rows that cannot matter before they are shuffled, so that a hot key floods no task.
     """
-    values = rows.drop(*key).columns
+    columns, width = [*key, *rows.drop(*key).columns], len(key)
     key_fields = rows.select(*key).schema.toNullable()
     schema = StructType([*key_fields, *StructType.fromDDL(output_schema)])
+    # A bucket's state has one list for each field of its keys and of their states.
+    fields = [*key_fields, *StructType.fromDDL(state_schema)]
+    lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
 
     def update(
-        own_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        arrived = (row for frame in frames for row in zip(*(frame[c].tolist() for c in values)))
-        new_state, report = step(state.getOption, arrived)
-        state.update(new_state)
-        if report is not None:
-            yield pd.DataFrame([(*own_key, *report)], columns=schema.names, dtype=object)
+        states = {row[:width]: row[width:] for row in zip(*state.getOption or ())}
+        arrived, reports = defaultdict(list), []
+        for frame in frames:
+            for row in zip(*(frame[name].tolist() for name in columns)):
+                arrived[row[:width]].append(row[width:])
+        for own_key, own_rows in arrived.items():
+            states[own_key], report = step(states.get(own_key), iter(own_rows))
+            if report is not None:
+                reports.append((*own_key, *report))
+        state.update(tuple(map(list, (*zip(*states), *zip(*states.values())))))
+        if reports:
+            yield pd.DataFrame(reports, columns=schema.names, dtype=object)
 
     thinned = rows.mapInArrow(lambda batches: map(thin_out, batches), rows.schema)
-    return thinned.groupBy(*key).applyInPandasWithState(
-        update, schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    bucketed = thinned.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(STATE_BUCKETS)))
+    return bucketed.groupBy("bucket").applyInPandasWithState(
+        update, schema, lists, "append", GroupStateTimeout.NoTimeout
     )
 
 

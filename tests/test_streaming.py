@@ -17,7 +17,8 @@ from shelfwise.session import settings
 from shelfwise.sources.changelog import Changelog
 from shelfwise.sources.folders import Folder
 from shelfwise.sources.store import Store
-from shelfwise.streaming import book_averages, followups, histograms
+from shelfwise.sources.tables import read_tables
+from shelfwise.streaming import book_averages, followups, histograms, live_lists, state
 from shelfwise.streaming.running import read_feed
 from tests.odd_tables import START
 from tests.support import assert_same_rows, frame, query, rows_of, write_table
@@ -203,3 +204,17 @@ def test_accepted_events_are_divided_by_day(spark, odd_tables, tmp_path):
     accepted = events.where("status = 'accepted'").collect()
     days = {f"received_day={event.received_day}" for event in accepted}
     assert {folder.name for folder in (tmp_path / "accepted").glob("received_day=*")} == days
+
+
+def test_many_users_share_a_few_rows_of_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "STATE_BUCKETS", 3)
+    write_table(tmp_path, "book_factors", [(isbn, "ibcf", [1.0]) for isbn in "abc"])
+    write_table(tmp_path, "book_ratings", [(user, "bc"[user % 2], 0) for user in range(100)])
+    write_table(tmp_path, "rating_events", [(n, n, "a", 11, "rate", START, START) for n in (1, 2)])
+    events, store = read_feed(spark, str(tmp_path), "rating_events"), Store(spark)
+    known = read_tables(spark, str(tmp_path), "book_ratings", "book_factors")
+    (finished,) = live_lists.start(events, *known, store)
+    finished.awaitTermination()
+    assert [each.numRowsTotal for each in finished.lastProgress.stateOperators] == [3]
+    score = pytest.approx(10)
+    assert rows_of(live_lists.read(store)) == [(1, 1, "b", score), (2, 1, "c", score)]
