@@ -35,20 +35,23 @@ class SortedDatabase:
     def of(cls, ratings: DataFrame, users: DataFrame, books: DataFrame) -> "SortedDatabase":
         """Keep the fullest row of each user and book, and the highest rating of each pair."""
         users = _fullest_per_id(users, USER, "null_user")
-        books = _fullest_per_id(_with_repaired_isbn(books), BOOK, "bad_isbn")
+        books = _fullest_per_id(_with_repaired_isbn(books, _repairs(books)), BOOK, "bad_isbn")
 
-        ratings = checked = _with_repaired_isbn(ratings)
-        for side, table in ((USER, users), (BOOK, books)):
+        def with_known(rows: DataFrame, side: Side, table: DataFrame) -> DataFrame:
             known = table.where(F.col("status") == KEPT).select(side.key, F.lit(1).alias(side.kind))
-            checked = skew_join(checked, known, side.key, "left")
+            return skew_join(rows, known, side.key, "left")
+
+        # Books are looked up once per spelling, which spares a shuffle of the ratings.
+        spellings = with_known(_repairs(ratings), BOOK, books)
+        checked = _with_repaired_isbn(with_known(ratings, USER, users), spellings)
         on_scale = F.col("book_rating").between(0, HIGHEST_RATING).eqNullSafe(True)
         fault = (
             F.when(F.isnull(USER.kind), "unknown_user")
             .when(F.isnull(BOOK.kind), "unknown_book")
             .when(~on_scale, "bad_rating")
         )
-        checked = checked.select(*ratings.columns, fault.alias("status"))
-        return cls(_keep_best(checked, PAIR, F.col("book_rating")), users, books)
+        checked = checked.select(*ratings.columns, "typed_isbn", fault.alias("status"))
+        return cls(materialize(_keep_best(checked, PAIR, F.col("book_rating"))), users, books)
 
     def clean_tables(self) -> dict[str, DataFrame]:
         """The kept rows, under the names and with the columns of the sources."""
@@ -76,12 +79,16 @@ def require_integrity(tables: Mapping[str, DataFrame]) -> None:
         raise IntegrityError(", ".join(f"{row.table_name}: {row.check_name}" for row in failed))
 
 
-def _with_repaired_isbn(rows: DataFrame) -> DataFrame:
-    """Each spelling is repaired once, however many rows have it."""
-    repairs = rows.select("isbn").distinct().withColumn("repaired", repair_isbn(F.col("isbn")))
-    both = {"typed_isbn": F.col("isbn"), "isbn": F.col("repaired")}
-    repaired = skew_join(rows, materialize(repairs), "isbn", "left").withColumns(both)
-    return repaired.select(*rows.columns, "typed_isbn")
+def _repairs(rows: DataFrame) -> DataFrame:
+    """Each ``typed_isbn`` is repaired once, however many rows have it."""
+    spellings = rows.select(F.col("isbn").alias("typed_isbn")).distinct()
+    return materialize(spellings.withColumn("isbn", repair_isbn(F.col("typed_isbn"))))
+
+
+def _with_repaired_isbn(rows: DataFrame, repairs: DataFrame) -> DataFrame:
+    typed = rows.withColumnRenamed("isbn", "typed_isbn")
+    repaired = skew_join(typed, repairs, "typed_isbn", "left")
+    return repaired.select(*rows.columns, *repairs.drop("isbn").columns)
 
 
 def _fullest_per_id(rows: DataFrame, side: Side, without_id: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfwise.operators import joins, neighbors
 from shelfwise.operators.followups import request_followups
 from shelfwise.operators.ranking import number_rows, running_totals, top_k
 from shelfwise.operators.sides import count_by
-from shelfwise.plans import insights, neighborhoods, preparation, serving
+from shelfwise.plans import insights, loading, neighborhoods, preparation, serving
 from shelfwise.session import settings
 from shelfwise.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, query, rows_of
@@ -125,3 +125,7 @@ def test_results_hold_without_broadcasts(cluster, small_tables, job):
     result = job(cluster, small_tables)
     assert_same_rows(result, query(small_tables, statement_of(job)))
     assert not re.search("Cartesian|Broadcast", executed_plan(result))
+
+
+def test_the_status_of_each_rating_is_worked_out_only_once(spark, odd_tables):
+    assert "Join" not in executed_plan(loading.publish_clean_database(spark, odd_tables))
