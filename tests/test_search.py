@@ -15,6 +15,7 @@ from shelfwise.operators.overlap import overlapping_pairs, tile_rows
 from shelfwise.operators.recommend import most_popular_unseen
 from shelfwise.operators.shelves import similar_shelves
 from shelfwise.operators.shortlists import approx_recommend
+from shelfwise.operators.tiles import deal_tiles
 from shelfwise.operators.top_scores import TileSize, top_scores
 from shelfwise.plans import neighborhoods, neighborhoods_sql, serving
 from shelfwise.plans.inputs_sql import SCORES
@@ -197,3 +198,13 @@ def test_shelves_right_at_the_threshold_are_found(spark):
     found = rows_of(similar_shelves(literal_table(spark, rows, PAIRS)))
     assert set(found) <= {(2 * twins, 2 * twins + 1, 8, 0.5) for twins in range(300)}
     assert len(found) >= 290
+
+
+def test_seen_pairs_reach_their_tile_without_null_lists(spark, monkeypatch):
+    dealt, target = [], "shelfwise.operators.top_scores.deal_tiles"
+    monkeypatch.setattr(target, lambda rows, n: dealt.append(rows) or deal_tiles(rows, n))
+    users = literal_table(spark, [(1, "m", [1.0])], SCHEMAS["user_factors"])
+    books = literal_table(spark, [(isbn, "m", [2.0]) for isbn in "ab"], SCHEMAS["book_factors"])
+    found = top_scores(users, books, "user_id", 5, seen=literal_table(spark, [(1, "a")], PAIRS))
+    assert rows_of(found) == [("m", 1, 1, "b", 2.0)]
+    assert dealt[0].where("queries is null or books is null").isEmpty()
