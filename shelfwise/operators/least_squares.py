@@ -10,11 +10,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import dot, squared_error, squared_length
-from shelfwise.operators.arrays import to_lists, to_matrix
+from shelfwise.operators.arrays import solve_ridge, to_lists, to_matrix
 from shelfwise.operators.factors import Factors
 from shelfwise.operators.joins import skew_join
-from shelfwise.operators.sides import BOOK, PAIR, SIDES, USER, Side, count_by, union_all
+from shelfwise.operators.refits import refitter
+from shelfwise.operators.sides import BOOK, SIDES, USER, Side, count_by, union_all
 from shelfwise.operators.specs import ModelSpec
 from shelfwise.sources.scratch import materialize
 
@@ -54,7 +54,8 @@ def solve_vectors(
     def solve(equations: pa.Array, counts: pa.Array) -> pa.Array:
         flat = to_matrix(equations)
         rank = int(np.sqrt(flat.shape[1]))
-        return to_lists(_solve(flat.reshape(-1, rank, rank + 1), penalty * counts.to_numpy()))
+        ridges = penalty * counts.to_numpy()
+        return to_lists(solve_ridge(flat.reshape(-1, rank, rank + 1), ridges))
 
     key_type = dict(pairs.dtypes)[key]
     schema = f"{key} {key_type}, n_ratings bigint, solved boolean, values array<double>"
@@ -90,7 +91,7 @@ def _reduce_batch(batch: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
     equations = np.stack([rows[a:b, :-1].T @ rows[a:b] for a, b in zip(starts, stops)])
     n_ratings = counts.to_numpy()[starts]
     whole = stops - starts == n_ratings
-    vectors = _solve(equations[whole], penalty * n_ratings[whole])
+    vectors = solve_ridge(equations[whole], penalty * n_ratings[whole])
     unsolved = equations.reshape(len(starts), -1)[~whole]
     order = np.argsort(~whole, kind="stable")
     values = pa.concat_arrays([to_lists(vectors), to_lists(unsolved)])
@@ -100,11 +101,6 @@ def _reduce_batch(batch: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
     )
 
 
-def _solve(equations: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    gram = equations[:, :, :-1] + ridges[:, None, None] * np.eye(equations.shape[1])
-    return np.linalg.solve(gram, equations[:, :, -1:])[:, :, 0]
-
-
 def fold_in(pairs: DataFrame, factors: Factors, spec: ModelSpec, side: Side) -> DataFrame:
     """Vectors for the users or books that a model lacks, from their ratings with ids it knows."""
     model = factors.only(spec.name)
@@ -125,14 +121,15 @@ def refresh(
     for side in SIDES:
         pairs = skew_join(pairs, model.of(side), side.key, "left_semi")
     pairs = materialize(pairs)
-    counted = {side: materialize(with_counts(pairs, side)) for side in SIDES}
 
-    vectors = {side: model.of(side) for side in SIDES}
-    history = [_fit_quality(pairs, vectors, spec.penalty, 0)]
-    for sweep in range(1, sweeps + 1):
-        for side in (BOOK, USER):
-            vectors[side] = solve_vectors(counted[side], side, vectors[side.other], spec.penalty)
-        history.append(_fit_quality(pairs, vectors, spec.penalty, sweep))
+    vectors, history = {side: model.of(side) for side in SIDES}, []
+    with refitter(pairs, BOOK) as books, refitter(pairs, USER) as users:
+        first = books.solve(model.users, spec.penalty, old=model.books)
+        history.append(_fit_quality(first, "old_error", "old_loss", 0))
+        for sweep in range(1, sweeps + 1):
+            vectors[BOOK] = first if sweep == 1 else books.solve(vectors[USER], spec.penalty)
+            vectors[USER] = users.solve(vectors[BOOK], spec.penalty)
+            history.append(_fit_quality(vectors[USER], "error", "loss", sweep))
 
     def updated(side: Side) -> DataFrame:
         new = vectors[side].select(side.key, F.col("features").cast("array<float>").alias("new"))
@@ -142,24 +139,10 @@ def refresh(
     return Factors(*map(updated, SIDES)), union_all(history)
 
 
-def _fit_quality(
-    pairs: DataFrame, vectors: dict[Side, DataFrame], penalty: float, sweep: int
-) -> DataFrame:
-    scored = pairs.select(*PAIR, "rating")
-    for side, table in vectors.items():
-        measured = table.select(
-            side.key,
-            F.col("features").alias(side.kind),
-            squared_length("features").alias(f"{side.kind}_size"),
-        )
-        scored = skew_join(scored, measured, side.key)
-    terms = scored.select(
-        squared_error(dot("user", "book")).alias("error"),
-        (F.col("user_size") + F.col("book_size")).alias("size"),
-    )
-    return terms.agg(
+def _fit_quality(solved: DataFrame, error: str, loss: str, sweep: int) -> DataFrame:
+    return solved.agg(
         F.lit(sweep).alias("round_no"),
-        F.count("*").alias("n_ratings"),
-        (F.sum("error") + penalty * F.sum("size")).alias("loss"),
-        F.sqrt(F.avg("error")).alias("rmse"),
+        F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n_ratings"),
+        F.sum(loss).alias("loss"),
+        F.sqrt(F.sum(error) / F.sum("n_ratings")).alias("rmse"),
     )
