@@ -2,14 +2,15 @@
 
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import counted_join
-from shelfwise.operators.sides import BOOK, SIDES, USER, for_both_sides
+from shelfwise.operators.rating_grid import rating_grid
+from shelfwise.operators.sides import BOOK, USER, Side, for_both_sides
 from shelfwise.sources.scratch import materialize
 
-# Sweeps in one plan share their shuffles of the ratings, but a long plan is slow to optimise.
+# Sweeps in one plan need no table between them, but a long plan is slow to optimise.
 _SWEEPS_PER_PLAN = 3
 
 
@@ -17,21 +18,26 @@ def fit_biases(ratings: DataFrame, sweeps: int = 15, damping: float = 5) -> Data
     """``kind``, ``id``, ``n_ratings`` and ``bias`` of every user and book of cleaned ratings.
 
     Starting from 0, each sweep sets every book's bias, then every user's, to the damped mean of
-    what the mean and the other side's biases leave unexplained. Only the biases are rewritten.
+    what the mean and the other side's biases leave unexplained. Only biases and sums travel.
     """
     mean = ratings.agg(F.avg("rating")).first()[0]
-    n_ids = {side: ratings.select(side.key).distinct().count() for side in SIDES}
-    unexplained = F.col("rating") - F.lit(mean) - F.col("bias")
-    refit = [
-        F.count("*").alias("n_ratings"),
-        (F.sum(unexplained) / (F.count("*") + damping)).alias("bias"),
-    ]
-
-    biases = {}
-    adjusted = ratings.withColumn("bias", F.lit(0.0))
-    for sweep, side in product(range(1, sweeps + 1), (BOOK, USER)):
-        biases[side] = adjusted.groupBy(side.key).agg(*refit)
-        if side == BOOK and sweep % _SWEEPS_PER_PLAN == 0:
-            biases[side] = materialize(biases[side])
-        adjusted = counted_join(ratings, biases[side].drop("n_ratings"), n_ids[side], side.key)
-    return for_both_sides(lambda side: biases[side].select(side.text_id, "n_ratings", "bias"))
+
+    def unexplained(rating: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        return rating - mean - bias
+
+    def damped(total: np.ndarray, n_ratings: np.ndarray) -> np.ndarray:
+        return total / (n_ratings + damping)
+
+    with rating_grid(ratings) as grid:
+        sums, biases = {}, grid.send(grid.ids(USER).select("*", F.lit([0.0])), USER)
+        for sweep, side in product(range(1, sweeps + 1), (BOOK, USER)):
+            sums[side] = grid.sums(biases, side, unexplained)
+            if side == BOOK and sweep % _SWEEPS_PER_PLAN == 0:
+                sums[side] = materialize(sums[side])
+            biases = grid.relay(sums[side], side, damped)
+
+        def listed(side: Side) -> DataFrame:
+            totals = grid.totals(sums[side], side, damped)
+            return totals.select(side.text_id, "n_ratings", F.col("values")[0].alias("bias"))
+
+        return materialize(for_both_sides(listed))
