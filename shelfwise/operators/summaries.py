@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import country_of, normalize_name
 from shelfwise.operators.catalog import with_titles
-from shelfwise.operators.joins import skew_join
+from shelfwise.operators.joins import even_join, skew_join, task_count
 from shelfwise.operators.ranking import top_k
 from shelfwise.operators.sides import PAIR, union_all
 from shelfwise.sources.scratch import materialize
@@ -145,8 +145,8 @@ def author_summary(pairs: DataFrame, books: DataFrame) -> DataFrame:
             most_rated.alias("top_isbn"),
         )
     )
-    readers = skew_join(pairs, authors, "isbn").groupBy("author")
-    readers = readers.agg(F.count_distinct("user_id").alias("n_readers"))
+    readers = _per_reader(pairs, authors, "author").groupBy("author")
+    readers = readers.agg(F.count("user_id").alias("n_readers"))
     return (
         shelves.join(readers, "author", "left")
         .fillna(0, ["n_ratings", "n_readers"])
@@ -174,6 +174,17 @@ def work_summary(pairs: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
+def _per_reader(pairs: DataFrame, books: DataFrame, group: str) -> DataFrame:
+    """Each user's count ``n`` and highest ``rating`` per group of books, in bounded tasks."""
+    n_tasks = task_count(pairs)
+    return (
+        even_join(pairs, books, "isbn", "user_id", n_tasks)
+        .repartition(n_tasks, group, "user_id")
+        .groupBy(group, "user_id")
+        .agg(F.count("*").alias("n"), F.max("rating").alias("rating"))
+    )
+
+
 def _smallest_by(table: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """One value per key of a table whose rows may repeat or disagree; keys without one drop."""
     return table.select(key, value.alias(name)).groupBy(key).agg(F.min(name).alias(name)).dropna()
