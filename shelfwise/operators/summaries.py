@@ -157,11 +157,7 @@ def author_summary(pairs: DataFrame, books: DataFrame) -> DataFrame:
 def work_summary(pairs: DataFrame, editions: DataFrame) -> DataFrame:
     """Ratings pooled over ``editions`` (``isbn``, ``work_isbn``), each reader counting once."""
     editions = materialize(editions.select("isbn", "work_isbn"))
-    per_reader = (
-        skew_join(pairs, editions, "isbn")
-        .groupBy("work_isbn", "user_id")
-        .agg(F.count("*").alias("n"), F.max("rating").alias("rating"))
-    )
+    per_reader = _per_reader(materialize(pairs), editions, "work_isbn")
     return (
         union_all([editions, per_reader])
         .groupBy("work_isbn")
