@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import interactions
 from shelfwise.operators.factors import Factors
+from shelfwise.operators.joins import counted_join
 from shelfwise.operators.recommend import LIST_LENGTH, most_popular_unseen, recommend
 from shelfwise.operators.sides import PAIR, count_by, union_all
 from shelfwise.session import map_concurrently
@@ -24,12 +25,16 @@ def ranking_quality(
     Both rank the model's books that a user has no ``history`` with. A listed book is a hit if
     ``liked`` pairs it with the user. Users for whom no hit is possible are left out.
     """
-    seen = materialize(interactions(history))
-    relevant = interactions(liked).join(seen, PAIR, "left_anti")
-    relevant = materialize(factors.predict(relevant).select(*_READER, "isbn"))
+    liked = materialize(factors.predict(interactions(liked)).select(*_READER, "isbn"))
+    likers = materialize(liked.select("user_id").distinct())
+    # Popularity counts everyone's history. The lists need only that of users who liked something.
+    seen = counted_join(history.select(*PAIR), likers, likers.count(), "user_id", "left_semi")
+    seen = materialize(interactions(seen))
+    relevant = materialize(liked.join(seen, PAIR, "left_anti"))
     readers = relevant.groupBy(*_READER).agg(F.count("*").alias("n_relevant"))
     books = factors.books.select("model_name", "isbn")
-    books = books.join(count_by(seen, "isbn", "popularity"), "isbn", "left").fillna(0)
+    popularity = count_by(interactions(history), "isbn", "popularity")
+    books = books.join(popularity, "isbn", "left").fillna(0)
     rankers = {
         "factors": lambda: recommend(factors, readers.select(*_READER), seen, n),
         "popularity": lambda: most_popular_unseen(readers, books, seen, n),
